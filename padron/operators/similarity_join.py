@@ -98,6 +98,13 @@ def similarity_join(left: DataFrame, right: DataFrame, threshold: float,
     return out.select(F.col("_lid").alias(left_id), F.col("_rid").alias(right_id), "lkey", "rkey", "score")
 
 
+def similar_key_pairs(keys: DataFrame, threshold: float, key_col: str = "key") -> DataFrame:
+    """(lkey, rkey, score) for distinct non-empty keys lkey < rkey whose
+    similarity reaches the threshold."""
+    k = keys.where(F.length(key_col) > 0).select(F.col(key_col).alias("key")).distinct()
+    return _key_pairs(k, k, threshold, same=True)
+
+
 def self_similarity_join(df: DataFrame, threshold: float, id_col: str = "id", key_col: str = "key") -> DataFrame:
     """All (id_a, id_b, score) with id_a < id_b whose non-empty keys have
     similarity >= threshold; identical keys score 1."""
