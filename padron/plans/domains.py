@@ -43,13 +43,15 @@ def _bumped(score_col: str = "score_completitud", step: int = 15) -> Column:
 
 # ------------------------------------------------------ keyword candidates
 
-def name_candidates(names: DataFrame, domains: DataFrame, name_col: str) -> DataFrame:
-    """(rut, domain, base, keyword) for every domain whose raw base contains
-    a keyword of the name; keyword is the smallest such keyword."""
+def name_candidates(names: DataFrame, domains: DataFrame, name_col: str, group: list[str] | None = None) -> DataFrame:
+    """(rut, domain, base, *group, keyword) for every domain whose raw base
+    contains a keyword of the name; keyword is the smallest such keyword.
+    `group` columns of the domain rows (e.g. the feed file) are kept."""
+    group = group or []
     kws = names.select("rut", F.explode(name_keywords(F.col(name_col))).alias("keyword"))
     hits = keyword_containment(kws.select("keyword"), domains.select(F.col("base").alias("text")))
     pairs = kws.join(hits, "keyword").join(domains, F.col("text") == F.col("base")).drop("text")
-    return pairs.groupBy("rut", "domain", "base").agg(F.min("keyword").alias("keyword"))
+    return pairs.groupBy("rut", "domain", "base", *group).agg(F.min("keyword").alias("keyword"))
 
 
 def keyword_candidates_frame(companies: DataFrame, domain_feed: DataFrame) -> DataFrame:
@@ -65,22 +67,25 @@ def keyword_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------- feed match
 
-def feed_matches(companies: DataFrame, domains: DataFrame, threshold: float = FEED_THRESHOLD) -> DataFrame:
-    """(rut, nombre_fantasia, domain, score) per matched unserved company:
-    exact key = base first, then keyword candidates of names whose key has
-    7+ non-space characters at similarity >= threshold; best score, then
-    smallest domain."""
+def feed_matches(companies: DataFrame, domains: DataFrame, threshold: float = FEED_THRESHOLD,
+                 group: list[str] | None = None) -> DataFrame:
+    """(rut, nombre_fantasia, score_completitud, *group, domain, score) per
+    matched unserved company (and domain group): exact key = base first,
+    then keyword candidates of names whose key has 7+ non-space characters
+    at similarity >= threshold; best score, then smallest domain."""
+    group = group or []
+    keys = ["rut", *group]
     names = unserved(companies).select("rut", "nombre_fantasia", "score_completitud") \
         .where(F.col("nombre_fantasia").isNotNull() & (strip("nombre_fantasia") != "")) \
         .withColumn("key", name_key("nombre_fantasia")).where(F.col("key") != "")
-    exact = names.join(domains, names["key"] == domains["base"]).select("rut", "domain", F.lit(1.0).alias("score"))
-    exact = best_per_group(exact, ["rut"], [F.col("domain")], ["domain", "score"])
-    rest = names.join(exact.select("rut"), "rut", "left_anti") \
-        .where(F.length(F.replace(F.col("key"), F.lit(" "), F.lit(""))) >= SHORT_KEY)
-    cands = name_candidates(rest, domains, "nombre_fantasia").join(rest.select("rut", "key"), "rut")
-    scored = cands.select("rut", "domain", name_similarity(F.col("key"), name_key("base")).alias("score")) \
+    exact = names.join(domains, names["key"] == domains["base"]).select(*keys, "domain", F.lit(1.0).alias("score"))
+    exact = best_per_group(exact, keys, [F.col("domain")], ["domain", "score"])
+    long_names = names.where(F.length(F.replace(F.col("key"), F.lit(" "), F.lit(""))) >= SHORT_KEY)
+    cands = name_candidates(long_names, domains, "nombre_fantasia", group) \
+        .join(exact.select(*keys), keys, "left_anti").join(long_names.select("rut", "key"), "rut")
+    scored = cands.select(*keys, "domain", name_similarity(F.col("key"), name_key("base")).alias("score")) \
         .where(F.col("score") >= threshold)
-    fuzzy = best_per_group(scored, ["rut"], [-F.col("score"), F.col("domain")], ["domain", "score"])
+    fuzzy = best_per_group(scored, keys, [-F.col("score"), F.col("domain")], ["domain", "score"])
     found = exact.unionByName(fuzzy)
     return found.join(names.select("rut", "nombre_fantasia", "score_completitud"), "rut")
 
