@@ -349,3 +349,61 @@ def resolve_queries(spark: SparkSession, folder: str) -> DataFrame:
     kept = all_hits.join(first, ["query", "tier"])
     ranked = top_k_per_group(kept, ["query"], [F.col("rut")], 10)
     return ranked.select("query", F.col("tier").cast("int"), F.col("rank").cast("int"), "rut")
+
+
+# DuckDB statements of the same results over tables registered by name;
+# tests compare the jobs with them.
+
+MISSING_CONTACT_SQL = r"""
+SELECT rut, email_contacto, representante_legal FROM companies
+WHERE email_contacto IS NULL OR email_contacto = '' OR representante_legal IS NULL OR representante_legal = ''
+"""
+
+STALE_HISTORY_SQL = r"""
+SELECT rut, historial_last_sync FROM companies
+WHERE historial_last_sync IS NULL OR historial_last_sync <= TIMESTAMP '2025-01-15 00:00:00' - INTERVAL 7 DAYS
+"""
+
+CONTACT_QUEUE_SQL = r"""
+SELECT CAST(row_number() OVER (ORDER BY last_seen_at DESC NULLS LAST, rut) AS INTEGER) AS rank, rut, last_seen_at
+FROM companies WHERE status = 'ACTIVE' AND (email_contacto IS NULL OR email_contacto = '')
+ORDER BY rank LIMIT 20
+"""
+
+DOMAIN_QUEUE_SQL = r"""
+SELECT CAST(row_number() OVER (ORDER BY last_updated ASC NULLS FIRST, rut) AS INTEGER) AS rank, rut, last_updated
+FROM companies WHERE status = 'ACTIVE' AND (dominio_web IS NULL OR dominio_web = '')
+ORDER BY rank LIMIT 100
+"""
+
+MISSING_DOMAIN_SQL = r"""
+SELECT rut, razon_social, nombre_fantasia,
+       CASE WHEN nombre_fantasia IS NOT NULL AND nombre_fantasia <> '' THEN nombre_fantasia ELSE razon_social END
+         AS search_name
+FROM companies WHERE status = 'ACTIVE' AND (dominio_web IS NULL OR dominio_web = '')
+"""
+
+_POPULATED_SQL = r"""
+WITH p AS (SELECT rut,
+  {checks}
+  FROM companies)
+"""
+
+_TEXT_FIELDS = [f for f in COMPLETENESS_FIELDS if f != "actividades_economicas"]
+_CHECKS = ",\n  ".join(
+    [f"coalesce(regexp_replace({f}, '^\\s+|\\s+$', '', 'g') NOT IN ('', '-'), false)::INT AS {f}" for f in _TEXT_FIELDS]
+    + ["coalesce(len(actividades_economicas) > 0, false)::INT AS actividades_economicas"])
+
+COMPLETENESS_SQL = _POPULATED_SQL.format(checks=_CHECKS) + """
+SELECT rut, CAST({total} AS INTEGER) AS populated,
+       CAST(round(CAST({total} AS DECIMAL(10,0)) * 100 / {n}, 0) AS INTEGER) AS completeness
+FROM p
+""".format(total=" + ".join(COMPLETENESS_FIELDS), n=len(COMPLETENESS_FIELDS))
+
+COVERAGE_SQL = _POPULATED_SQL.format(checks=_CHECKS) + "\n UNION ALL ".join(
+    f"SELECT '{f}' AS field, sum({f}) AS populated, count(*) AS companies, sum({f}) / count(*) AS share FROM p"
+    for f in COMPLETENESS_FIELDS)
+
+FIRST_COMPANIES_SQL = r"""
+SELECT * FROM companies ORDER BY rut LIMIT 500
+"""

@@ -373,3 +373,27 @@ def approx_name_matches(spark: SparkSession, folder: str, threshold: float = 0.9
     pairs = similarity_join(comp, domains.select("domain", "bkey"), threshold,
                             left_id="rut", left_key="key", right_id="domain", right_key="bkey")
     return pairs.select("rut", "domain", F.round("score", 3).alias("score"))
+
+
+# DuckDB statements of the same results over tables registered by name;
+# tests compare the jobs with them.
+
+_EMAIL_DOMAIN_SQL = r"""CASE WHEN contains(email_contacto, '@')
+       AND lower(regexp_replace(regexp_extract(email_contacto, '([^@]*)$', 1), '^\s+|\s+$', '', 'g'))
+           NOT IN ('gmail.com', 'hotmail.com', 'yahoo.com', 'outlook.com', 'live.com', 'icloud.com')
+  THEN lower(regexp_replace(regexp_extract(email_contacto, '([^@]*)$', 1), '^\s+|\s+$', '', 'g')) END"""
+
+EMAIL_BACKFILL_SQL = r"""
+SELECT rut, email_contacto, {d} AS dominio_web, 'EMAIL' AS dominio_web_fuente,
+       TIMESTAMP '2025-01-15 00:00:00' AS last_updated
+FROM companies
+WHERE coalesce(regexp_replace(dominio_web, '^\s+|\s+$', '', 'g') = '', true) AND {d} IS NOT NULL
+""".format(d=_EMAIL_DOMAIN_SQL)
+
+DOMAIN_CONFLICTS_SQL = r"""
+WITH c AS (SELECT rut, dominio_web_fuente, {d} AS email_domain,
+                  nullif(regexp_replace(lower(regexp_replace(dominio_web, '^\s+|\s+$', '', 'g')), '^www\.', ''), '') AS s
+           FROM companies)
+SELECT rut, s AS dominio_web, email_domain, dominio_web_fuente FROM c
+WHERE s IS NOT NULL AND email_domain IS NOT NULL AND s <> email_domain
+""".format(d=_EMAIL_DOMAIN_SQL)
