@@ -1,116 +1,148 @@
 """Similarity join of name keys without a cross join.
 
 Pairs of keys whose Levenshtein similarity 1 - d / max(m, n) reaches a
-threshold t > 0.5 are found in three steps:
-
-1. Candidates. Each key is padded with a start and an end marker and cut
-   into bigrams; repeated bigrams are numbered so every key becomes a set
-   of tokens. Two keys within distance d share at least
-   max(m, n) + 1 - 2d tokens (q-gram count filter), so a passing pair
-   shares at least T(m) = ceil((2t - 1) m + 1) tokens for either side's
-   length m. Tokens are ordered globally rarest first and every key keeps
-   only its first m + 2 - T(m) tokens (prefix filter): two keys that share
-   T tokens must share one of those. Candidates are the equi-join of
-   prefixes on the token, so nothing that can pass is lost.
-2. Length filter: |m - n| <= (1 - t) max(m, n).
-3. Verification with Spark's native levenshtein.
+threshold t are found by segment partitioning (Pass-Join, Li, Deng, Wang
+and Feng, PVLDB 2011):
+
+* A pair with longer length n passes only if d <= tau(n) = floor((1 - t) n).
+  The longer key is cut into tau + 1 segments; whatever tau edits do, one
+  segment i survives intact with at most i - 1 edits before it and at most
+  tau + 1 - i after it (take the first i whose prefix of segments holds
+  fewer than i edits). So it appears in the shorter key at an offset
+  within [p_i - (i - 1), p_i + (i - 1)] and within
+  [p_i + (m - n) - (tau + 1 - i), p_i + (m - n) + (tau + 1 - i)].
+* Every key is indexed by (n, i, segment); every key probes, for each
+  partner length n >= m with n - tau(n) <= m, the substrings at those
+  offsets. The equi-join of probes and index on (n, i, text) yields every
+  passing pair, nothing is lost; Spark's native levenshtein verifies.
 
 Distinct keys are matched, and ids are joined back afterwards, so repeated
-names cost nothing extra. Token frequencies are an aggregate with partial
-combining; the frequency table is bounded by the number of distinct
-bigrams, not by the data.
+names cost nothing extra. Keys are grouped by length and segment number as
+well as text, so a common word only pairs keys of the same length.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from padron.functions.similarity import name_similarity
 
-_START, _END = "\u0002", "\u0003"
 _EPS = 1e-9
 
 
-def _tokens(keys: DataFrame) -> DataFrame:
-    """(key, m, tokens) with numbered padded bigrams."""
-    padded = F.concat(F.lit(_START), F.col("key"), F.lit(_END))
-    grams = F.transform(F.sequence(F.lit(1), F.length(padded) - 1), lambda i: padded.substr(i, F.lit(2)))
-    numbered = F.transform(grams, lambda g, i: F.concat(
-        g, F.lit("#"), F.size(F.filter(F.slice(grams, 1, i + 1), lambda x: x == g)).cast("string")))
-    return keys.select("key", F.length("key").alias("m"), numbered.alias("tokens"))
-
-
-def _prefix_len(threshold: float):
-    """Prefix length m + 2 - T(m) as a Column function of the key length."""
-    a = 2.0 * threshold - 1.0
-
-    def f(m):
-        t_min = F.ceil(m * F.lit(a) + F.lit(1.0 - 1e-6))
-        return F.least(m + 1, m + 2 - t_min)
-    return f
-
-
-def _prefixes(tok: DataFrame, freq: DataFrame, threshold: float) -> DataFrame:
-    exploded = tok.select("key", "m", F.explode("tokens").alias("token"))
-    ranked = exploded.join(freq, "token", "left").select("key", "m", "token", F.coalesce("freq", F.lit(0)).alias("freq"))
-    per_key = ranked.groupBy("key", "m").agg(
-        F.sort_array(F.collect_list(F.struct("freq", "token"))).alias("ordered"))
-    plen = _prefix_len(threshold)(F.col("m"))
-    return per_key.select("key", "m", F.explode(F.slice("ordered", 1, plen.cast("int"))).alias("t")) \
-        .select("key", "m", F.col("t.token").alias("token"))
-
-
-def _key_pairs(left_keys: DataFrame, right_keys: DataFrame, threshold: float, same: bool) -> DataFrame:
-    if not (0.5 < threshold <= 1.0):
-        raise ValueError("similarity_join needs a threshold in (0.5, 1]")
-    lt = _tokens(left_keys)
-    rt = lt if same else _tokens(right_keys)
-    sides = lt.select(F.explode("tokens").alias("token")) if same else \
-        lt.select(F.explode("tokens").alias("token")).unionAll(rt.select(F.explode("tokens").alias("token")))
-    freq = sides.groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
-    lp = _prefixes(lt, freq, threshold).alias("l")
-    rp = lp if same else _prefixes(rt, freq, threshold)
-    rp = rp.select(F.col("key").alias("rkey"), F.col("m").alias("n"), F.col("token").alias("rtoken"))
-    lp = lp.select(F.col("key").alias("lkey"), "m", "token")
-    slack = 1.0 - threshold
-    cond = (lp["token"] == rp["rtoken"]) & \
-        (F.abs(lp["m"] - rp["n"]) <= F.greatest(lp["m"], rp["n"]) * F.lit(slack) + F.lit(_EPS))
-    if same:
-        cond = cond & (lp["lkey"] < rp["rkey"])
-    cands = lp.join(rp, cond, "inner").select("lkey", "rkey").dropDuplicates(["lkey", "rkey"])
-    scored = cands.select("lkey", "rkey", name_similarity(F.col("lkey"), F.col("rkey")).alias("score"))
+def _tau(n: Column, threshold: float) -> Column:
+    return F.floor(n * F.lit(1.0 - threshold) + F.lit(_EPS)).cast("int")
+
+
+def _segment(n: Column, tau: Column, i: Column) -> tuple[Column, Column]:
+    """(0-based start, length) of segment i (1-based) of a length-n key cut
+    into tau + 1 nearly equal parts, the longer parts last."""
+    k = tau + 1
+    base = (n / k).cast("int")
+    extra = n - base * k
+    length = base + F.when(i > k - extra, 1).otherwise(0)
+    start = (i - 1) * base + F.greatest(F.lit(0), i - 1 - (k - extra))
+    return start, length
+
+
+def _range(lo: Column, hi: Column) -> Column:
+    return F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
+
+
+def _index(keys: DataFrame, threshold: float) -> DataFrame:
+    """(key, n, i, text): the segments of every key."""
+    n = F.length("key")
+    tau = _tau(n, threshold)
+
+    def seg(i):
+        start, length = _segment(n, tau, i)
+        return F.struct(i.alias("i"), F.col("key").substr(start + 1, length).alias("text"))
+    return keys.select("key", n.alias("n"), F.explode(F.transform(F.sequence(F.lit(1), tau + 1), seg)).alias("s")) \
+        .select("key", "n", "s.i", "s.text")
+
+
+def _probes(keys: DataFrame, threshold: float) -> DataFrame:
+    """(key, n, i, text): substrings a key must share with a segment of any
+    passing partner of length n >= its own length."""
+    s = F.col("key")
+    m = F.length(s)
+    top = F.floor(m / F.lit(threshold) + F.lit(1.0)).cast("int")
+    lengths = F.filter(F.sequence(m, F.greatest(m, top)), lambda n: n - _tau(n, threshold) <= m)
+
+    def per_length(n):
+        tau = _tau(n, threshold)
+        delta = m - n
+
+        def per_segment(i):
+            start, length = _segment(n, tau, i)
+            right = tau + 1 - i
+            lo = F.greatest(start - (i - 1), start + delta - right, F.lit(0))
+            hi = F.least(start + (i - 1), start + delta + right, m - length)
+            return F.transform(_range(lo, hi), lambda p: F.struct(
+                n.alias("n"), i.alias("i"), s.substr(p + 1, length).alias("text")))
+        return F.flatten(F.transform(F.sequence(F.lit(1), tau + 1), per_segment))
+
+    probes = F.flatten(F.transform(lengths, per_length))
+    return keys.select("key", F.explode(probes).alias("p")).select("key", "p.n", "p.i", "p.text")
+
+
+def _candidates(probe_keys: DataFrame, index_keys: DataFrame, threshold: float) -> DataFrame:
+    """(skey, rkey): probe key s and indexed key r with len(s) <= len(r)."""
+    probes = _probes(probe_keys, threshold).withColumnRenamed("key", "skey")
+    index = _index(index_keys, threshold).withColumnRenamed("key", "rkey")
+    return probes.join(index, ["n", "i", "text"]).select("skey", "rkey")
+
+
+def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
+    scored = pairs.select("lkey", "rkey", name_similarity(F.col("lkey"), F.col("rkey")).alias("score"))
     return scored.where(F.col("score") >= F.lit(threshold))
 
 
+def _check(threshold: float) -> None:
+    if not (0.0 < threshold <= 1.0):
+        raise ValueError("similarity_join needs a threshold in (0, 1]")
+
+
+def key_pairs(left_keys: DataFrame, right_keys: DataFrame, threshold: float) -> DataFrame:
+    """(lkey, rkey, score) for distinct non-empty keys of two sides."""
+    _check(threshold)
+    lk = left_keys.where(F.length("key") > 0).distinct()
+    rk = right_keys.where(F.length("key") > 0).distinct()
+    forward = _candidates(lk, rk, threshold).select(F.col("skey").alias("lkey"), F.col("rkey"))
+    backward = _candidates(rk, lk, threshold).select(F.col("rkey").alias("lkey"), F.col("skey").alias("rkey"))
+    return _verified(forward.unionByName(backward).distinct(), threshold)
+
+
+def similar_key_pairs(keys: DataFrame, threshold: float, key_col: str = "key") -> DataFrame:
+    """(lkey, rkey, score) for distinct non-empty keys lkey < rkey whose
+    similarity reaches the threshold."""
+    _check(threshold)
+    k = keys.select(F.col(key_col).alias("key")).where(F.length("key") > 0).distinct()
+    c = _candidates(k, k, threshold).where(F.col("skey") != F.col("rkey"))
+    pairs = c.select(F.least("skey", "rkey").alias("lkey"), F.greatest("skey", "rkey").alias("rkey")).distinct()
+    return _verified(pairs, threshold)
+
+
 def similarity_join(left: DataFrame, right: DataFrame, threshold: float,
                     left_id: str = "lid", left_key: str = "lkey",
                     right_id: str = "rid", right_key: str = "rkey") -> DataFrame:
-    """All (left_id, right_id, score) whose non-empty keys have similarity
-    >= threshold. Empty or null keys never match. Lossless for t > 0.5."""
-    lk = left.where(F.length(left_key) > 0).select(F.col(left_key).alias("key")).distinct()
-    rk = right.where(F.length(right_key) > 0).select(F.col(right_key).alias("key")).distinct()
-    pairs = _key_pairs(lk, rk, threshold, same=False)
+    """All (left_id, right_id, lkey, rkey, score) whose non-empty keys have
+    similarity >= threshold. Empty or null keys never match."""
+    pairs = key_pairs(left.select(F.col(left_key).alias("key")), right.select(F.col(right_key).alias("key")),
+                      threshold)
     out = (pairs
            .join(left.select(F.col(left_id).alias("_lid"), F.col(left_key).alias("lkey")), "lkey")
            .join(right.select(F.col(right_id).alias("_rid"), F.col(right_key).alias("rkey")), "rkey"))
     return out.select(F.col("_lid").alias(left_id), F.col("_rid").alias(right_id), "lkey", "rkey", "score")
 
 
-def similar_key_pairs(keys: DataFrame, threshold: float, key_col: str = "key") -> DataFrame:
-    """(lkey, rkey, score) for distinct non-empty keys lkey < rkey whose
-    similarity reaches the threshold."""
-    k = keys.where(F.length(key_col) > 0).select(F.col(key_col).alias("key")).distinct()
-    return _key_pairs(k, k, threshold, same=True)
-
-
 def self_similarity_join(df: DataFrame, threshold: float, id_col: str = "id", key_col: str = "key") -> DataFrame:
     """All (id_a, id_b, score) with id_a < id_b whose non-empty keys have
     similarity >= threshold; identical keys score 1."""
     rows = df.where(F.length(key_col) > 0).select(F.col(id_col).alias("id"), F.col(key_col).alias("key"))
-    keys = rows.select("key").distinct()
-    distinct_pairs = _key_pairs(keys, keys, threshold, same=True)
+    distinct_pairs = similar_key_pairs(rows, threshold)
     same_key = rows.alias("a").join(rows.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id"))) \
         .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), F.lit(1.0).alias("score"))
     a = rows.select(F.col("id").alias("ia"), F.col("key").alias("lkey"))
@@ -120,6 +152,6 @@ def self_similarity_join(df: DataFrame, threshold: float, id_col: str = "id", ke
     return same_key.unionByName(cross_key)
 
 
-def min_shared_tokens(m: int, threshold: float) -> int:
-    """T(m), exposed for tests of the filter bound."""
-    return math.ceil((2 * threshold - 1) * m + 1 - 1e-6)
+def max_edits(n: int, threshold: float) -> int:
+    """tau(n): the most edits a passing pair with longer length n may have."""
+    return math.floor((1.0 - threshold) * n + _EPS)

@@ -24,6 +24,7 @@ from padron.operators.ranking import best_per_group, top_k_per_group
 from padron.operators.similarity_join import similarity_join
 from padron.plans.common import DEFAULT_AS_OF, Tables, feed_domains, latest_by, ts, unserved
 from padron.schemas import SEARCH_JSON, WHOIS_JSON
+from padron.session import ensure_checkpoint_dir
 from padron.sources.responses import is_json_array, is_json_object
 
 FEED_THRESHOLD = 0.90
@@ -273,28 +274,31 @@ def email_domain_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def domain_waterfall_frame(companies: DataFrame, domain_feed: DataFrame, responses: DataFrame) -> DataFrame:
     """One domain per company by tiers of trust: existing, email, WHOIS,
-    feed, web search; each tier sees only what earlier tiers left."""
+    feed, web search; each tier sees only what earlier tiers left. The set
+    of companies left is checkpointed after each tier, since every tier
+    reads it several times and its lineage grows with each anti-join."""
+    ensure_checkpoint_dir(companies.sparkSession)
     existing = companies.where(F.coalesce(strip("dominio_web") != "", F.lit(False))).select(
         "rut", strip("dominio_web").alias("dominio_web"), F.lit("EXISTING").alias("source"),
         F.col("dominio_web_confidence").alias("confidence"))
-    left = companies.join(existing.select("rut"), "rut", "left_anti")
-    email = left.where(F.col("status") == "ACTIVE").select(
+    email = companies.join(existing.select("rut"), "rut", "left_anti").where(F.col("status") == "ACTIVE").select(
         "rut", email_domain("email_contacto").alias("dominio_web")).where(F.col("dominio_web").isNotNull()) \
         .select("rut", "dominio_web", F.lit("EMAIL").alias("source"), F.lit(None).cast("decimal(4,3)").alias("confidence"))
-    left = left.join(email.select("rut"), "rut", "left_anti")
+    served = existing.unionByName(email).checkpoint()
     # Remaining companies are unserved here: their stored domain is blank.
-    left = left.withColumn("dominio_web", F.lit(None).cast("string"))
+    left = companies.join(served.select("rut"), "rut", "left_anti") \
+        .withColumn("dominio_web", F.lit(None).cast("string")).checkpoint()
     whois = whois_proposals(match_whois_domains_frame(responses, left)).select(
-        "rut", F.col("domain").alias("dominio_web"), F.lit("NIC_WHOIS").alias("source"), "confidence")
-    left = left.join(whois.select("rut"), "rut", "left_anti")
+        "rut", F.col("domain").alias("dominio_web"), F.lit("NIC_WHOIS").alias("source"), "confidence").checkpoint()
+    left = left.join(whois.select("rut"), "rut", "left_anti").checkpoint()
     feed = match_feed_domains_frame(left, domain_feed).select(
-        "rut", F.col("domain").alias("dominio_web"), F.lit("NIC_CHILE").alias("source"), "confidence")
-    left = left.join(feed.select("rut"), "rut", "left_anti")
+        "rut", F.col("domain").alias("dominio_web"), F.lit("NIC_CHILE").alias("source"), "confidence").checkpoint()
+    left = left.join(feed.select("rut"), "rut", "left_anti").checkpoint()
     web = find_domains_by_search_frame(left, responses).where(F.col("status") == "found").select(
         "rut", F.col("dominio_encontrado").alias("dominio_web"), F.lit("DDGS").alias("source"),
         F.col("confianza_score").cast("decimal(4,3)").alias("confidence"))
-    served = existing.unionByName(email).unionByName(whois).unionByName(feed).unionByName(web)
-    return companies.select("rut").join(served, "rut", "left")
+    tiers = served.unionByName(whois).unionByName(feed).unionByName(web)
+    return companies.select("rut").join(tiers, "rut", "left")
 
 
 def domain_waterfall(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ def words(rng, n, alphabet="abcdeñ ", lo=0, hi=12):
     return out + near + ["aaaa", "aaaa", ""]
 
 
-@pytest.mark.parametrize("threshold", [0.72, 0.8, 0.9])
+@pytest.mark.parametrize("threshold", [0.3, 0.6, 0.72, 0.75, 0.8, 0.85, 0.9, 1.0])
 def test_similarity_join_equals_brute_force(spark, threshold):
     rng = random.Random(11)
     left = list(enumerate(words(rng, 150)))
@@ -55,10 +55,10 @@ def test_self_similarity_join_equals_brute_force(spark):
     assert got == expected
 
 
-def test_similarity_join_rejects_low_thresholds(spark):
+def test_similarity_join_rejects_bad_thresholds(spark):
     df = spark.createDataFrame([(1, "a")], "lid long, lkey string")
     with pytest.raises(ValueError):
-        similarity_join(df, df.withColumnRenamed("lid", "rid").withColumnRenamed("lkey", "rkey"), 0.5)
+        similarity_join(df, df.withColumnRenamed("lid", "rid").withColumnRenamed("lkey", "rkey"), 0.0)
 
 
 def test_containment_equals_brute_force(spark):
