@@ -26,7 +26,7 @@ from padron.sources.responses import listing_items, parsed_responses
 from padron.streaming.store import VersionedTable, file_stream, run_available, schema_ddl
 
 FEED_WINDOW_DAYS = 35
-ORDER_WATERMARK = "30 days"
+ORDER_WATERMARK_DAYS = 30
 
 
 def _ddl(schema: list[tuple[str, str]]) -> str:
@@ -113,6 +113,13 @@ def run_history_stream(spark: SparkSession, source: str, stored_orders: DataFram
     stamps = VersionedTable(spark, f"{state}/stamps", "rut string, historial_last_sync timestamp_ntz")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            apply_cached(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def apply_cached(batch: DataFrame, batch_id: int) -> None:
         oi = order_listing_items(batch).select("codigo", "rut", "request_id", "pos",
                                                F.col("u_nombre").alias("nombre"),
                                                F.col("u_codigo_estado").alias("codigo_estado"))
@@ -293,25 +300,29 @@ def run_search_audit_stream(spark: SparkSession, source: str, companies: DataFra
 # -------------------------------------------------------- daily order counts
 
 def run_daily_order_count_stream(spark: SparkSession, source: str, state: str, checkpoint: str,
-                                 lines_schema: str, watermark: str = ORDER_WATERMARK) -> DataFrame:
-    """Distinct orders per creation day. Lines older than the event-time
-    watermark (latest creation time of earlier batches minus the delay) are
-    dropped as late by Spark's stateful de-duplication."""
+                                 lines_schema: str, watermark_days: int = ORDER_WATERMARK_DAYS) -> DataFrame:
+    """Distinct orders per creation day. Each batch's watermark is the
+    latest creation time of all earlier batches minus the delay; lines
+    older than it are dropped as late. The running maximum is the only
+    state besides the kept (day, order) pairs, and both are versioned by
+    batch id, so a replayed batch sees the same watermark."""
     kept = VersionedTable(spark, f"{state}/kept", "day date, codigo string")
-    lines = file_stream(spark, source, lines_schema).select(
-        "codigo", parse_order_timestamp("fecha_creacion").alias("ts")) \
-        .where(F.col("codigo").isNotNull() & F.col("ts").isNotNull())
-    # Watermarks need an instant; the wall-clock time read as UTC keeps
-    # every distance between events exact whatever the session time zone.
-    seconds = F.datediff(F.to_date("ts"), F.lit("1970-01-01")).cast("long") * 86400 + \
-        F.hour("ts") * 3600 + F.minute("ts") * 60 + F.second("ts")
-    dedup = lines.withColumn("event", F.timestamp_seconds(seconds)).withColumn("day", F.to_date("ts")) \
-        .withWatermark("event", watermark).dropDuplicatesWithinWatermark(["codigo", "day"])
+    clock = VersionedTable(spark, f"{state}/clock", "max_event timestamp_ntz")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        kept.write(batch.select("day", "codigo"), batch_id)
+        lines = batch.select("codigo", parse_order_timestamp("fecha_creacion").alias("ts")) \
+            .where(F.col("codigo").isNotNull() & F.col("ts").isNotNull())
+        prev = clock.read(before=batch_id)
+        prev_max = None if prev is None else prev.first()["max_event"]
+        if prev_max is not None:
+            horizon = F.lit(prev_max).cast("timestamp_ntz") - F.expr(f"INTERVAL {watermark_days} DAYS")
+            lines = lines.where(F.col("ts") >= horizon)
+        kept.write(lines.select(F.to_date("ts").alias("day"), "codigo").distinct(), batch_id)
+        batch_max = lines.agg(F.max("ts")).first()[0]
+        latest = max([v for v in (prev_max, batch_max) if v is not None], default=None)
+        clock.write(spark.createDataFrame([(latest,)], "max_event timestamp_ntz"), batch_id)
 
-    run_available(dedup, apply, checkpoint)
+    run_available(file_stream(spark, source, lines_schema), apply, checkpoint)
     rows = kept.read_all()
     if rows is None:
         return spark.createDataFrame([], "day date, orders long")

@@ -66,7 +66,7 @@ def test_feed_stream_does_not_depend_on_batch_size(spark, sf001):
         root = tempfile.mkdtemp(prefix="stream-feed-")
         files = [r[0] for r in feed.select("feed_file", "arrived_at").distinct()
                  .orderBy("arrived_at", "feed_file").collect()]
-        chunks = [files[i::1][k * len(files) // 6:(k + 1) * len(files) // 6] for k in range(6)]
+        chunks = [files[k * len(files) // 6:(k + 1) * len(files) // 6] for k in range(6)]
         for i, c in enumerate(chunks):
             feed.where(F.col("feed_file").isin(*c)).coalesce(1).write.parquet(f"{root}/landing/{i:05d}")
         out = jobs.run_domain_feed_stream(spark, f"{root}/landing/*", t.companies, f"{root}/state", f"{root}/ckpt",
