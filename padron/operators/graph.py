@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, functions as F
 from padron.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(id, component, size) for every vertex that has an edge; component is
-    the smallest id of its component."""
+    the smallest id of its component. Rounds run until no label changes:
+    labels only decrease, so this ends after at most diameter + 1 rounds."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     both = both.checkpoint()
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")) \
         .select(F.col("a").alias("id"), "label").checkpoint()
-    for _ in range(max_rounds):
+    while True:
         spread = both.join(labels.select(F.col("id").alias("b"), F.col("label").alias("nl")), "b") \
             .groupBy("a").agg(F.min("nl").alias("nl")).select(F.col("a").alias("id"), "nl")
         step = labels.join(spread, "id", "left").select(
