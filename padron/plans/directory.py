@@ -407,3 +407,20 @@ COVERAGE_SQL = _POPULATED_SQL.format(checks=_CHECKS) + "\n UNION ALL ".join(
 FIRST_COMPANIES_SQL = r"""
 SELECT * FROM companies ORDER BY rut LIMIT 500
 """
+
+# The three filters at their default parameters. The directory collation
+# (case, accents, trailing spaces ignored) is lower + strip_accents + rtrim.
+HAS_EMAIL_SQL = r"""
+SELECT rut, email_contacto AS value FROM companies
+WHERE coalesce(regexp_replace(email_contacto, '^\s+|\s+$', '', 'g') NOT IN ('', '-'), false)
+"""
+
+IN_REGION_SQL = r"""
+SELECT rut, region AS value FROM companies
+WHERE rtrim(strip_accents(lower(region))) = rtrim(strip_accents(lower('Metropolitana de Santiago')))
+"""
+
+NAME_PREFIX_SQL = r"""
+SELECT rut, razon_social AS value FROM companies
+WHERE starts_with(rtrim(strip_accents(lower(razon_social))), strip_accents(lower('Constructora')))
+"""
