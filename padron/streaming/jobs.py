@@ -43,7 +43,7 @@ def run_order_archive_stream(spark: SparkSession, source: str, stored_orders: Da
     """Upsert each arriving archive into the stored orders. Every order
     keeps the version of the latest archive (year, semester, member) it
     came from, so the final table does not depend on arrival order."""
-    orders = VersionedTable(spark, f"{state}/orders", _ddl(ORDER_SCHEMA + _VERSION))
+    orders = VersionedTable(spark, f"{state}/orders", _ddl(ORDER_SCHEMA + _VERSION), keep_latest=True)
     ledger = VersionedTable(spark, f"{state}/ledger", "source_id string, lines_read long, orders_loaded long, "
                                                       "last_sync_at timestamp_ntz, status string")
     base = conform(stored_orders, ORDER_SCHEMA).withColumn("_y", F.lit(-1)).withColumn("_s", F.lit(-1)) \
@@ -106,11 +106,11 @@ def run_history_stream(spark: SparkSession, source: str, stored_orders: DataFram
     order_cols = ["nombre", "codigo_estado"]
     tender_cols = ["nombre", "codigo_estado", "fecha_cierre"]
     osum = VersionedTable(spark, f"{state}/order_listings",
-                          _ddl(_SUMMARY + [("nombre", "string"), ("codigo_estado", "int")]))
+                          _ddl(_SUMMARY + [("nombre", "string"), ("codigo_estado", "int")]), keep_latest=True)
     tsum = VersionedTable(spark, f"{state}/tender_listings",
                           _ddl(_SUMMARY + [("nombre", "string"), ("codigo_estado", "int"),
-                                           ("fecha_cierre", "timestamp_ntz")]))
-    stamps = VersionedTable(spark, f"{state}/stamps", "rut string, historial_last_sync timestamp_ntz")
+                                           ("fecha_cierre", "timestamp_ntz")]), keep_latest=True)
+    stamps = VersionedTable(spark, f"{state}/stamps", "rut string, historial_last_sync timestamp_ntz", keep_latest=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -178,9 +178,9 @@ def run_contact_stream(spark: SparkSession, source: str, companies: DataFrame, s
     """Fill blank contacts as listing/detail pairs complete; a pair
     completes at the larger request id of its listing and detail, and each
     field takes the first value in completion order, never overwriting."""
-    listings = VersionedTable(spark, f"{state}/listings", _LISTING)
-    details = VersionedTable(spark, f"{state}/details", _DETAIL)
-    directory = VersionedTable(spark, f"{state}/directory", _ddl(DIRECTORY_SCHEMA))
+    listings = VersionedTable(spark, f"{state}/listings", _LISTING, keep_latest=True)
+    details = VersionedTable(spark, f"{state}/details", _DETAIL, keep_latest=True)
+    directory = VersionedTable(spark, f"{state}/directory", _ddl(DIRECTORY_SCHEMA), keep_latest=True)
     base = conform(companies, DIRECTORY_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -236,10 +236,11 @@ def run_domain_feed_stream(spark: SparkSession, source: str, companies: DataFram
     giving each company its match from the earliest file that has one; a
     micro-batch may therefore carry many files. Returns (rut, domain,
     confidence, feed_file); a company keeps the first domain it gets."""
-    seen = VersionedTable(spark, f"{state}/seen", "domain string, arrived_at timestamp_ntz, feed_file string")
+    seen = VersionedTable(spark, f"{state}/seen", "domain string, arrived_at timestamp_ntz, feed_file string",
+                          keep_latest=True)
     assigned = VersionedTable(spark, f"{state}/assigned",
-                              "rut string, domain string, confidence decimal(4,3), feed_file string")
-    directory = VersionedTable(spark, f"{state}/directory", _ddl(DIRECTORY_SCHEMA))
+                              "rut string, domain string, confidence decimal(4,3), feed_file string", keep_latest=True)
+    directory = VersionedTable(spark, f"{state}/directory", _ddl(DIRECTORY_SCHEMA), keep_latest=True)
     base = conform(companies, DIRECTORY_SCHEMA)
     window = F.expr(f"INTERVAL {window_days} DAYS")
 
@@ -307,7 +308,7 @@ def run_daily_order_count_stream(spark: SparkSession, source: str, state: str, c
     state besides the kept (day, order) pairs, and both are versioned by
     batch id, so a replayed batch sees the same watermark."""
     kept = VersionedTable(spark, f"{state}/kept", "day date, codigo string")
-    clock = VersionedTable(spark, f"{state}/clock", "max_event timestamp_ntz")
+    clock = VersionedTable(spark, f"{state}/clock", "max_event timestamp_ntz", keep_latest=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("codigo", parse_order_timestamp("fecha_creacion").alias("ts")) \

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from padron.plans.orders import load_order_archives
 from padron.plans.common import Tables
 from padron.streaming import jobs
-from padron.streaming.store import schema_ddl
+from padron.streaming.store import VersionedTable, schema_ddl
 
 
 def land(df, unit, order, root, start=0):
@@ -39,6 +39,34 @@ def test_order_archive_stream_restarts_without_double_apply(spark, sf001):
     final = jobs.run_order_archive_stream(*args)
     again = jobs.run_order_archive_stream(*args)
     assert rows(final) == rows(load_order_archives(spark, sf001)) == rows(again)
+    assert partial.count() > 0
+    # Each run leaves at most its last two order snapshots; the ledger keeps every batch.
+    snapshots = VersionedTable(spark, f"{root}/state/orders", "codigo string").versions()
+    assert len(snapshots) <= 4
+    assert VersionedTable(spark, f"{root}/state/ledger", "source_id string").versions() == list(range(len(archives)))
+
+
+def test_snapshot_table_removes_only_its_own_old_versions(spark):
+    root = tempfile.mkdtemp(prefix="versions-")
+    one = lambda v: spark.createDataFrame([(v,)], "n long")
+    first = VersionedTable(spark, f"{root}/snap", "n long", keep_latest=True)
+    log = VersionedTable(spark, f"{root}/log", "n long")
+    for v in range(5):
+        first.write(one(v), v)
+        log.write(one(v), v)
+    assert first.versions() == [3, 4]
+    assert log.versions() == [0, 1, 2, 3, 4]
+    # A later run leaves the earlier run's versions alone.
+    second = VersionedTable(spark, f"{root}/snap", "n long", keep_latest=True)
+    for v in range(5, 8):
+        second.write(one(v), v)
+    assert second.versions() == [3, 4, 6, 7]
+    assert second.read(before=7).first().n == 6
+    assert second.read(before=6).first().n == 4
+    # Rewriting a version (a replayed batch) keeps the one below it.
+    second.write(one(70), 7)
+    assert second.versions() == [3, 4, 6, 7]
+    assert second.read().first().n == 70
 
 
 def test_daily_counts_drop_late_lines(spark):
