@@ -200,10 +200,13 @@ def run_contact_stream(spark: SparkSession, source: str, companies: DataFrame, s
         pairs = ln.join(d_all, "code")
         if lp is not None:
             pairs = pairs.unionByName(lp.join(dn, "code"))
+        # The domain is its own field: the first non-null email domain, so a
+        # webmail address in an early pair does not block a later company one.
         pairs = pairs.where(F.col("mail").isNotNull() | F.col("trade").isNotNull()) \
-            .withColumn("done", F.struct(F.greatest("lid", "did").alias("c"), "lid", "did"))
+            .withColumn("done", F.struct(F.greatest("lid", "did").alias("c"), "lid", "did")) \
+            .withColumn("dom", email_domain("mail"))
         first = lambda c: F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("done"))).alias("u_" + c)
-        upd = pairs.groupBy("rut").agg(first("mail"), first("phone"), first("contact"), first("trade"))
+        upd = pairs.groupBy("rut").agg(first("mail"), first("phone"), first("contact"), first("trade"), first("dom"))
         prev_dir = directory.read(before=batch_id)
         cur = base if prev_dir is None else prev_dir
         nxt = update_directory(cur, upd, {
@@ -211,7 +214,7 @@ def run_contact_stream(spark: SparkSession, source: str, companies: DataFrame, s
             "nombre_fantasia": fill("nombre_fantasia", "u_trade"),
             "telefono": fill("telefono", "u_phone"),
             "representante_legal": fill("representante_legal", "u_contact"),
-            "dominio_web": fill("dominio_web", email_domain("u_mail")),
+            "dominio_web": fill("dominio_web", "u_dom"),
             "enriquecido_por": F.lit("MERCADOPUBLICO_API")})
         directory.write(nxt, batch_id)
         listings.write(ln if lp is None else lp.unionByName(ln), batch_id)

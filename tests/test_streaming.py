@@ -1,11 +1,13 @@
 """Streams: restart from the checkpoint, replay safety, watermark and
 batch-size independence, against the batch jobs."""
 
-import os
+import datetime as dt
+import json
 import tempfile
 
 from pyspark.sql import functions as F
 
+from padron.functions.domains import WEBMAIL_DOMAINS
 from padron.plans.orders import load_order_archives
 from padron.plans.common import Tables
 from padron.streaming import jobs
@@ -113,3 +115,108 @@ def test_search_audit_is_appended_once(spark, sf001):
     searches = t.responses.where(F.col("service") == "search").join(
         t.companies.select(F.col("rut").alias("request_key")), "request_key").count()
     assert first == second == searches
+
+
+def _contact_brute_force(companies, responses):
+    """Apply qualifying listing/detail pairs one at a time in completion
+    order, filling only blank fields."""
+
+    def doc(r, service):
+        if r["service"] != service or not r["success"]:
+            return None
+        try:
+            d = json.loads(r["body"])
+        except ValueError:
+            return None
+        return d if isinstance(d, dict) else None
+
+    def rut(key):
+        s = key.upper().replace(".", "").replace(" ", "").replace("-", "").strip()
+        return s[:-1] + "-" + s[-1] if len(s) >= 2 else None
+
+    def domain(mail):
+        if mail is None or "@" not in mail:
+            return None
+        d = mail.rsplit("@", 1)[1].strip().lower()
+        return None if d in WEBMAIL_DOMAINS else d
+
+    nz = lambda v: v if v != "" else None
+    listings, details = [], []
+    for r in responses:
+        if (d := doc(r, "oc_listing")) and (d.get("Cantidad") or 0) != 0 and d.get("Listado"):
+            listings.append((rut(r["request_key"]), d["Listado"][0]["Codigo"], r["request_id"]))
+        if (d := doc(r, "oc_detail")) and d.get("Listado"):
+            p = d["Listado"][0].get("Proveedor") or {}
+            details.append((r["request_key"], r["request_id"], nz(p.get("MailContacto")),
+                            nz(p.get("FonoContacto")), nz(p.get("NombreContacto")), nz(p.get("NombreProveedor"))))
+    pairs = sorted((max(lid, did), lid, did, who, mail, phone, contact, trade)
+                   for who, code, lid in listings for dcode, did, mail, phone, contact, trade in details
+                   if dcode == code and (mail is not None or trade is not None))
+    fields = ["email_contacto", "nombre_fantasia", "telefono", "representante_legal", "dominio_web"]
+    out = {c["rut"]: dict(c) for c in companies}
+    touched = set()
+    for _, _, _, who, mail, phone, contact, trade in pairs:
+        if who not in out:
+            continue
+        row = out[who]
+        if who not in touched:
+            touched.add(who)
+            for f in fields:
+                row[f] = row[f].strip() if row[f] is not None and row[f].strip() != "" else None
+        for f, v in zip(fields, (mail, trade, phone, contact, domain(mail))):
+            if row[f] is None:
+                row[f] = v
+        row["enriquecido_por"] = "MERCADOPUBLICO_API"
+    return sorted((r["rut"], *[r[f] for f in fields], r["enriquecido_por"]) for r in out.values())
+
+
+def test_contact_stream_matches_pairwise_fill_for_any_batching(spark, sf001):
+    base = Tables(spark, sf001).companies.orderBy("rut").limit(4)
+    a, b, c, d = [r.rut for r in base.select("rut").collect()]
+    blanks = {"email_contacto": None, "nombre_fantasia": " ", "telefono": None, "representante_legal": "",
+              "dominio_web": None, "enriquecido_por": "SII"}
+    companies = base.select(*[F.lit(blanks[x]).cast("string").alias(x) if x in blanks else F.col(x)
+                              for x in base.columns])
+    companies = companies.withColumn("email_contacto", F.when(F.col("rut") == b, F.lit("  kept@old.cl "))
+                                     .otherwise(F.col("email_contacto")))
+    dotted = lambda r: f"{r[:2]}.{r[2:5]}.{r[5:]}".lower()
+    listing = lambda code, n=1: json.dumps({"Cantidad": n, "Listado": [{"Codigo": code}]})
+    detail = lambda **p: json.dumps({"Cantidad": 1, "Listado": [{"Codigo": "x", "Proveedor": p}]})
+    # Made-up responses: a detail before its listing, a webmail address ahead
+    # of a company one, empty text, a failed call, a JSON array, bad JSON,
+    # an empty listing and a listing for a company not in the directory.
+    made = [
+        (1, "oc_detail", "OA", True, detail(MailContacto="ana@gmail.com", FonoContacto="", NombreProveedor="Uno")),
+        (2, "oc_listing", dotted(a), True, listing("OA")),
+        (3, "oc_listing", a, True, listing("OB")),
+        (4, "oc_detail", "OB", True, detail(MailContacto="ventas@empresa.cl", FonoContacto="22 333",
+                                             NombreContacto="Rep B")),
+        (5, "oc_listing", b, True, listing("OC")),
+        (6, "oc_detail", "OC", True, detail(MailContacto="", NombreProveedor="Fantasia C", FonoContacto="9 1")),
+        (7, "oc_detail", "OC", True, detail(MailContacto="late@tarde.cl", NombreProveedor="Otra")),
+        (8, "oc_listing", c, True, listing("OD")),
+        (9, "oc_detail", "OD", False, detail(MailContacto="failed@call.cl")),
+        (10, "oc_detail", "OD", True, detail(MailContacto="", NombreProveedor="", FonoContacto="5")),
+        (11, "oc_listing", d, True, listing("OE", 0)),
+        (12, "oc_detail", "OE", True, detail(MailContacto="zero@cantidad.cl")),
+        (13, "oc_detail", "OD", True, "[1, 2]"),
+        (14, "oc_detail", "OD", True, "{not json"),
+        (15, "oc_listing", "99999999-9", True, listing("OB")),
+    ]
+    responses = spark.createDataFrame(
+        [(i, s, k, dt.datetime(2024, 1, 1, 0, 0, i), ok, body) for i, s, k, ok, body in made],
+        "request_id long, service string, request_key string, fetched_at timestamp_ntz, success boolean, "
+        "body string")
+    fields = ["rut", "email_contacto", "nombre_fantasia", "telefono", "representante_legal", "dominio_web",
+              "enriquecido_por"]
+    expected = _contact_brute_force(
+        [r.asDict() for r in companies.collect()],
+        [dict(request_id=i, service=s, request_key=k, success=ok, body=body) for i, s, k, ok, body in made])
+    for size in (15, 4, 1):
+        root = tempfile.mkdtemp(prefix="stream-contacts-")
+        chunk = F.floor((F.col("request_id") - 1) / size)
+        land(responses, chunk, [chunk], f"{root}/landing")
+        out = jobs.run_contact_stream(spark, f"{root}/landing/*", companies, f"{root}/state", f"{root}/ckpt",
+                                      schema_ddl(responses))
+        assert out.count() == 4
+        assert rows(out.select(*fields)) == expected, size
