@@ -178,8 +178,10 @@ def run_contact_stream(spark: SparkSession, source: str, companies: DataFrame, s
     """Fill blank contacts as listing/detail pairs complete; a pair
     completes at the larger request id of its listing and detail, and each
     field takes the first value in completion order, never overwriting."""
-    listings = VersionedTable(spark, f"{state}/listings", _LISTING, keep_latest=True)
-    details = VersionedTable(spark, f"{state}/details", _DETAIL, keep_latest=True)
+    # Listings and details only grow, so each batch appends its own rows
+    # rather than rewriting the whole set; the directory is a snapshot.
+    listings = VersionedTable(spark, f"{state}/listings", _LISTING)
+    details = VersionedTable(spark, f"{state}/details", _DETAIL)
     directory = VersionedTable(spark, f"{state}/directory", _ddl(DIRECTORY_SCHEMA), keep_latest=True)
     base = conform(companies, DIRECTORY_SCHEMA)
 
@@ -195,7 +197,7 @@ def run_contact_stream(spark: SparkSession, source: str, companies: DataFrame, s
             F.try_element_at("doc.Listado", F.lit(1))["Proveedor"].alias("p")).select(
             "code", "did", nz(F.col("p.MailContacto")).alias("mail"), nz(F.col("p.FonoContacto")).alias("phone"),
             nz(F.col("p.NombreContacto")).alias("contact"), nz(F.col("p.NombreProveedor")).alias("trade"))
-        lp, dp = listings.read(before=batch_id), details.read(before=batch_id)
+        lp, dp = listings.read_all(before=batch_id), details.read_all(before=batch_id)
         d_all = dn if dp is None else dp.unionByName(dn)
         pairs = ln.join(d_all, "code")
         if lp is not None:
@@ -217,8 +219,8 @@ def run_contact_stream(spark: SparkSession, source: str, companies: DataFrame, s
             "dominio_web": fill("dominio_web", "u_dom"),
             "enriquecido_por": F.lit("MERCADOPUBLICO_API")})
         directory.write(nxt, batch_id)
-        listings.write(ln if lp is None else lp.unionByName(ln), batch_id)
-        details.write(d_all, batch_id)
+        listings.write(ln, batch_id)
+        details.write(dn, batch_id)
 
     run_available(file_stream(spark, source, responses_schema), apply, checkpoint)
     final = directory.read()

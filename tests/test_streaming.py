@@ -220,3 +220,12 @@ def test_contact_stream_matches_pairwise_fill_for_any_batching(spark, sf001):
                                       schema_ddl(responses))
         assert out.count() == 4
         assert rows(out.select(*fields)) == expected, size
+    # Stop after the first chunks, then resume from the checkpoint twice.
+    root = tempfile.mkdtemp(prefix="stream-contacts-restart-")
+    chunk = F.floor((F.col("request_id") - 1) / 4)
+    args = (spark, f"{root}/landing/*", companies, f"{root}/state", f"{root}/ckpt", schema_ddl(responses))
+    land(responses.where(F.col("request_id") <= 8), chunk, [chunk], f"{root}/landing")
+    jobs.run_contact_stream(*args)
+    land(responses.where(F.col("request_id") > 8), chunk, [chunk], f"{root}/landing", 10)
+    assert rows(jobs.run_contact_stream(*args).select(*fields)) == expected
+    assert rows(jobs.run_contact_stream(*args).select(*fields)) == expected
