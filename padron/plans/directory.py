@@ -424,3 +424,8 @@ NAME_PREFIX_SQL = r"""
 SELECT rut, razon_social AS value FROM companies
 WHERE starts_with(rtrim(strip_accents(lower(razon_social))), strip_accents(lower('Constructora')))
 """
+
+EMAIL_CONTAINS_SQL = r"""
+SELECT rut, email_contacto AS value FROM companies
+WHERE contains(strip_accents(lower(email_contacto)), strip_accents(lower('ventas')))
+"""
