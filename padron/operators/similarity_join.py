@@ -96,6 +96,8 @@ def _candidates(probe_keys: DataFrame, index_keys: DataFrame, threshold: float)
 
 
 def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that reach the threshold. Scoring runs in the stage of the join, before repeated
+    candidates are removed, so only the few pairs that pass are ever shuffled."""
     scored = pairs.select("lkey", "rkey", name_similarity(F.col("lkey"), F.col("rkey")).alias("score"))
     return scored.where(F.col("score") >= F.lit(threshold))
 
@@ -112,7 +114,7 @@ def key_pairs(left_keys: DataFrame, right_keys: DataFrame, threshold: float) ->
     rk = right_keys.where(F.length("key") > 0).distinct()
     forward = _candidates(lk, rk, threshold).select(F.col("skey").alias("lkey"), F.col("rkey"))
     backward = _candidates(rk, lk, threshold).select(F.col("rkey").alias("lkey"), F.col("skey").alias("rkey"))
-    return _verified(forward.unionByName(backward).distinct(), threshold)
+    return _verified(forward, threshold).unionByName(_verified(backward, threshold)).distinct()
 
 
 def similar_key_pairs(keys: DataFrame, threshold: float, key_col: str = "key") -> DataFrame:
@@ -121,8 +123,8 @@ def similar_key_pairs(keys: DataFrame, threshold: float, key_col: str = "key") -
     _check(threshold)
     k = keys.select(F.col(key_col).alias("key")).where(F.length("key") > 0).distinct()
     c = _candidates(k, k, threshold).where(F.col("skey") != F.col("rkey"))
-    pairs = c.select(F.least("skey", "rkey").alias("lkey"), F.greatest("skey", "rkey").alias("rkey")).distinct()
-    return _verified(pairs, threshold)
+    pairs = c.select(F.least("skey", "rkey").alias("lkey"), F.greatest("skey", "rkey").alias("rkey"))
+    return _verified(pairs, threshold).distinct()
 
 
 def similarity_join(left: DataFrame, right: DataFrame, threshold: float,

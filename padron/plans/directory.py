@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -15,6 +16,7 @@ from padron.operators.containment import keyword_containment
 from padron.operators.ranking import top_k_per_group
 from padron.plans.common import DEFAULT_AS_OF, Tables, ts
 from padron.schemas import PROVIDER_TAGS
+from padron.session import ensure_checkpoint_dir
 
 # Fields a filter may name; anything else means razon_social.
 FILTER_FIELDS = ["rut", "razon_social", "giro", "comuna", "region", "representante_legal", "email_contacto",
@@ -106,7 +108,13 @@ def filter_starts_with(spark: SparkSession, folder: str, field: str = "razon_soc
 
 
 def fulltext_term_is_long(term: str) -> bool:
-    return len("".join(ch for ch in term if ch.isalnum() or ch.isspace()).strip()) >= 3
+    """Whether a single filter's term has three characters besides punctuation."""
+    return len(re.sub(r"[^\w\s]|_", "", term).strip()) >= 3
+
+
+def has_three_letters(term: str) -> bool:
+    """Whether a term of a combined search has three letters or digits; spaces don't count."""
+    return sum(map(str.isalnum, term)) >= 3
 
 
 def filter_contains(spark: SparkSession, folder: str, field: str = "email_contacto", term: str = "ventas") -> DataFrame:
@@ -171,7 +179,7 @@ def search_composite(spark: SparkSession, folder: str, filters: list | None = No
         field = _field(f.get("field"))
         cond = f.get("condition") if f.get("condition") in CONDITIONS else "contains"
         term = f.get("term")
-        if cond == "contains" and field == "razon_social" and fulltext_term_is_long((term or "").strip()):
+        if cond == "contains" and field == "razon_social" and has_three_letters(term or ""):
             texts.append(term.strip())
             continue
         p = field_condition(field, cond, term)
@@ -324,6 +332,7 @@ def coverage_report(spark: SparkSession, folder: str, fields: list[str] | None =
 def resolve_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve free-text supplier queries to companies through tiers: id,
     exact legal name (5), legal name contains (10), trade name contains (10)."""
+    ensure_checkpoint_dir(spark)
     t = Tables(spark, folder)
     ol = t.order_lines
     q = ol.select(strip("nombre_proveedor").alias("query")).unionByName(
@@ -332,22 +341,24 @@ def resolve_queries(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("fq", fold("query"))
     comp = t.companies.select("rut", fold("razon_social").alias("fl"), fold("nombre_fantasia").alias("ft"))
     rid = rut_file("query")
-    tier1 = queries.where(rid.rlike(r"^[0-9]+-[0-9K]$")).withColumn("rut", rid) \
-        .join(comp.select("rut"), "rut").select("query", F.lit(1).alias("tier"), "rut")
-    tier2 = queries.join(comp, queries["fq"] == comp["fl"]).select("query", F.lit(2).alias("tier"), "rut")
-    tier2 = top_k_per_group(tier2, ["query"], [F.col("rut")], 5).drop("rank")
-
-    def contains_tier(name_col: str, tier: int) -> DataFrame:
-        hits = keyword_containment(queries.select(F.col("fq").alias("keyword")),
-                                   comp.select(F.col(name_col).alias("text")))
-        j = hits.join(queries, hits["keyword"] == queries["fq"]).join(comp, F.col("text") == comp[name_col])
+    hits = queries.where(rid.rlike(r"^[0-9]+-[0-9K]$")).withColumn("id", rid) \
+        .join(comp.select("rut", F.upper("rut").alias("id")), "id").select("query", F.lit(1).alias("tier"), "rut")
+    open_ = queries.join(hits.select("query"), "query", "left_anti")
+    exact = open_.join(comp, open_["fq"] == comp["fl"]).select("query", F.lit(2).alias("tier"), "rut")
+    hits = hits.unionByName(top_k_per_group(exact, ["query"], [F.col("rut")], 5).drop("rank"))
+
+    def contains_tier(rest: DataFrame, name_col: str, tier: int) -> DataFrame:
+        found = keyword_containment(rest.select(F.col("fq").alias("keyword")),
+                                    comp.select(F.col(name_col).alias("text")))
+        j = found.join(rest, found["keyword"] == rest["fq"]).join(comp, F.col("text") == comp[name_col])
         return top_k_per_group(j.select("query", F.lit(tier).alias("tier"), "rut"), ["query"],
                                [F.col("rut")], 10).drop("rank")
 
-    all_hits = tier1.unionByName(tier2).unionByName(contains_tier("fl", 3)).unionByName(contains_tier("ft", 4))
-    first = all_hits.groupBy("query").agg(F.min("tier").alias("tier"))
-    kept = all_hits.join(first, ["query", "tier"])
-    ranked = top_k_per_group(kept, ["query"], [F.col("rut")], 10)
+    # Each tier sees only what the tiers before it left open.
+    for tier, name_col in ((3, "fl"), (4, "ft")):
+        hits = hits.checkpoint()
+        hits = hits.unionByName(contains_tier(queries.join(hits.select("query"), "query", "left_anti"), name_col, tier))
+    ranked = top_k_per_group(hits, ["query"], [F.col("rut")], 10)
     return ranked.select("query", F.col("tier").cast("int"), F.col("rank").cast("int"), "rut")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from padron.functions.dates import parse_order_timestamp
 from padron.functions.domains import email_domain, url_domain
 from padron.functions.names import name_key, name_keywords
-from padron.functions.similarity import name_similarity
+from padron.functions.similarity import name_similarity, similarity_exact
 from padron.functions.text import strip
 from padron.operators.containment import keyword_containment
 from padron.operators.merge import update_directory
@@ -82,10 +82,14 @@ def feed_matches(companies: DataFrame, domains: DataFrame, threshold: float = FE
     exact = names.join(domains, names["key"] == domains["base"]).select(*keys, "domain", F.lit(1.0).alias("score"))
     exact = best_per_group(exact, keys, [F.col("domain")], ["domain", "score"])
     long_names = names.where(F.length(F.replace(F.col("key"), F.lit(" "), F.lit(""))) >= SHORT_KEY)
-    cands = name_candidates(long_names, domains, "nombre_fantasia", group) \
-        .join(exact.select(*keys), keys, "left_anti").join(long_names.select("rut", "key"), "rut")
-    scored = cands.select(*keys, "domain", name_similarity(F.col("key"), name_key("base")).alias("score")) \
-        .where(F.col("score") >= threshold)
+    # Few domains are this similar, so similarity comes first and the keyword test after it.
+    open_names = long_names.select("rut", "key", "nombre_fantasia")
+    bases = domains.select("base").distinct().withColumn("bkey", name_key("base"))
+    near = similarity_join(open_names.select("rut", "key"), bases, threshold, left_id="rut", left_key="key",
+                           right_id="base", right_key="bkey").select("rut", "base", "score")
+    near = near.join(open_names, "rut").where(
+        F.exists(name_keywords(F.col("nombre_fantasia")), lambda word: F.contains(F.col("base"), word)))
+    scored = near.join(domains, "base").select(*keys, "domain", "score").join(exact.select(*keys), keys, "left_anti")
     fuzzy = best_per_group(scored, keys, [-F.col("score"), F.col("domain")], ["domain", "score"])
     found = exact.unionByName(fuzzy)
     return found.join(names.select("rut", "nombre_fantasia", "score_completitud"), "rut")
@@ -173,11 +177,12 @@ def match_whois_domains(spark: SparkSession, folder: str, as_of: dt.datetime = D
     return match_whois_domains_frame(t.responses, t.companies, as_of)
 
 
-def whois_proposals(results: DataFrame) -> DataFrame:
-    """Per company, its best-scoring WHOIS domain (then smallest)."""
-    m = results.where(F.col("matched_rut").isNotNull()).select(
-        F.col("matched_rut").alias("rut"), F.col("dominio").alias("domain"), F.col("match_score").alias("confidence"))
-    return best_per_group(m, ["rut"], [-F.col("confidence"), F.col("domain")], ["domain", "confidence"])
+def whois_proposals(responses: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per company, its best-scoring WHOIS domain (then smallest). Ranks the
+    unrounded score; the confidence is rounded."""
+    m = whois_matches(whois_records(responses), companies).select("rut", F.col("dominio").alias("domain"), "score")
+    best = best_per_group(m, ["rut"], [-F.col("score"), F.col("domain")], ["domain", "score"])
+    return best.select("rut", "domain", _score3(F.col("score")).alias("confidence"))
 
 
 # ------------------------------------------------------------- web search
@@ -288,7 +293,7 @@ def domain_waterfall_frame(companies: DataFrame, domain_feed: DataFrame, respons
     # Remaining companies are unserved here: their stored domain is blank.
     left = companies.join(served.select("rut"), "rut", "left_anti") \
         .withColumn("dominio_web", F.lit(None).cast("string")).checkpoint()
-    whois = whois_proposals(match_whois_domains_frame(responses, left)).select(
+    whois = whois_proposals(responses, left).select(
         "rut", F.col("domain").alias("dominio_web"), F.lit("NIC_WHOIS").alias("source"), "confidence").checkpoint()
     left = left.join(whois.select("rut"), "rut", "left_anti").checkpoint()
     feed = match_feed_domains_frame(left, domain_feed).select(
@@ -322,8 +327,8 @@ def top_domain_candidates(spark: SparkSession, folder: str, threshold: float = 0
     domains = feed_domains(t.domain_feed)
     names = _candidate_names(t.companies).where(F.length("name") >= 3)
     cands = name_candidates(names, domains, "name").join(names.select("rut", "key"), "rut")
-    scored = cands.select("rut", "domain", name_similarity(F.col("key"), name_key("base")).alias("score")) \
-        .where(F.col("score") >= threshold)
+    scored = cands.where(name_similarity(F.col("key"), name_key("base")) >= threshold) \
+        .select("rut", "domain", similarity_exact(F.col("key"), name_key("base")).alias("score"))
     ranked = top_k_per_group(scored, ["rut"], [F.col("score").desc(), F.col("domain").asc()], k)
     return ranked.select("rut", F.col("rank").cast("int"), "domain", "score")
 
@@ -340,12 +345,12 @@ def top_domain_candidates_wide(spark: SparkSession, folder: str, threshold: floa
     counts = cands.groupBy("rut").agg(F.count(F.lit(1)).alias("n"))
     rich = names.join(counts.where(F.col("n") >= min_candidates).select("rut"), "rut", "left_semi")
     sparse = names.join(rich.select("rut"), "rut", "left_anti")
-    rich_scored = cands.join(rich.select("rut", "key"), "rut").select(
-        "rut", "domain", name_similarity(F.col("key"), name_key("base")).alias("score")) \
-        .where(F.col("score") >= threshold)
+    rich_scored = cands.join(rich.select("rut", "key"), "rut") \
+        .where(name_similarity(F.col("key"), name_key("base")) >= threshold) \
+        .select("rut", "domain", similarity_exact(F.col("key"), name_key("base")).alias("score"))
     sparse_scored = similarity_join(sparse.select("rut", "key"), domains.select("domain", "bkey"), threshold,
                                     left_id="rut", left_key="key", right_id="domain", right_key="bkey") \
-        .select("rut", "domain", "score")
+        .select("rut", "domain", similarity_exact("lkey", "rkey").alias("score"))
     # Two empty keys score 1; the similarity join skips empty keys, so
     # those pairs come from an equi-join on the empty key.
     empty = sparse.where(F.col("key") == "").join(domains, sparse["key"] == domains["bkey"]) \

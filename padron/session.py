@@ -4,6 +4,7 @@ shared checkpoint folder that iterative jobs use to cut lineage."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -37,8 +38,8 @@ def build_session(master: str | None = None, app: str = "padron",
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder the cluster names in spark.checkpoint.dir.
 
-    Only when nothing is configured (a local run or a test) a fresh
-    scratch folder is made; on a cluster the shared setting always wins.
+    Only a local session without this setting, as in tests, gets a fresh scratch
+    folder; on a cluster its absence is an error, since executors could not share one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +47,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="padron-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
