@@ -140,8 +140,11 @@ def clean_lines(documents: DataFrame, text: str = "text", min_words: int = MIN_W
 
 def keep_clean_documents(documents: DataFrame, text: str = "text") -> DataFrame:
     """The documents that pass, each with only the lines that pass; columns as in `documents`."""
-    judged = clean_lines(documents, text).where("cleaning.kept")
-    return judged.select(*[F.col("cleaning.clean_text").alias(c) if c == text else c for c in documents.columns])
+    # An array of none or one text selects the rows. A filter would be pushed below the steps that
+    # compute the verdict and repeat them all inside one huge condition.
+    judged = clean_lines(documents.withColumn("_input", F.struct(*documents.columns)).select("_input", text), text)
+    kept = judged.select("_input", F.explode(F.when(F.col("cleaning.kept"), F.array("cleaning.clean_text"))).alias("_kept"))
+    return kept.select(*[F.col("_kept").alias(c) if c == text else F.col("_input")[c].alias(c) for c in documents.columns])
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
