@@ -10,8 +10,9 @@ the blocked similarity join. Best matches are picked with aggregates.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from padron.functions.dates import parse_order_timestamp
 from padron.functions.domains import email_domain, url_domain
@@ -237,6 +238,12 @@ def find_domains_by_search_frame(companies: DataFrame, responses: DataFrame) ->
     return o.select("rut", "query", "dominio_encontrado", "confianza_score", "status")
 
 
+def search_proposals(companies: DataFrame, responses: DataFrame) -> DataFrame:
+    """(rut, domain, confidence) of the unserved companies whose search found a domain."""
+    return find_domains_by_search_frame(companies, responses).where(F.col("status") == "found").select(
+        "rut", F.col("dominio_encontrado").alias("domain"), F.col("confianza_score").cast("decimal(4,3)").alias("confidence"))
+
+
 def find_domains_by_search(spark: SparkSession, folder: str) -> DataFrame:
     """Web-search outcome per unserved company with its chosen domain."""
     t = Tables(spark, folder)
@@ -299,9 +306,8 @@ def domain_waterfall_frame(companies: DataFrame, domain_feed: DataFrame, respons
     feed = match_feed_domains_frame(left, domain_feed).select(
         "rut", F.col("domain").alias("dominio_web"), F.lit("NIC_CHILE").alias("source"), "confidence").checkpoint()
     left = left.join(feed.select("rut"), "rut", "left_anti").checkpoint()
-    web = find_domains_by_search_frame(left, responses).where(F.col("status") == "found").select(
-        "rut", F.col("dominio_encontrado").alias("dominio_web"), F.lit("DDGS").alias("source"),
-        F.col("confianza_score").cast("decimal(4,3)").alias("confidence"))
+    web = search_proposals(left, responses).select(
+        "rut", F.col("domain").alias("dominio_web"), F.lit("DDGS").alias("source"), "confidence")
     tiers = served.unionByName(whois).unionByName(feed).unionByName(web)
     return companies.select("rut").join(tiers, "rut", "left")
 
@@ -312,6 +318,36 @@ def domain_waterfall(spark: SparkSession, folder: str) -> DataFrame:
     return domain_waterfall_frame(t.companies, t.domain_feed, t.responses)
 
 
+def domain_evidence_frame(companies: DataFrame, domain_feed: DataFrame, responses: DataFrame) -> DataFrame:
+    """(rut, domain, source, confidence, support): every domain that a source
+    names for an ACTIVE company. Each source is asked about all of them, as if
+    none had a domain; support counts the sources that agree, besides the
+    stored domain itself."""
+    active = companies.where(F.col("status") == "ACTIVE")
+    open_ = active.withColumn("dominio_web", F.lit(None).cast("string"))
+    named = {
+        "EXISTING": active.select("rut", F.col("dominio_web").alias("domain"), F.col("dominio_web_confidence").alias("c")),
+        "EMAIL": active.select("rut", email_domain("email_contacto").alias("domain"), F.lit(None).alias("c")),
+        "NIC_WHOIS": whois_matches(whois_records(responses), open_).select(
+            "rut", F.col("dominio").alias("domain"), _score3(F.col("score")).alias("c")),
+        "NIC_CHILE": match_feed_domains_frame(open_, domain_feed).select("rut", "domain", F.col("confidence").alias("c")),
+        "DDGS": search_proposals(open_, responses).withColumnRenamed("confidence", "c"),
+    }
+    rows = [df.select("rut", stored_domain("domain").alias("domain"), F.lit(source).alias("source"),
+                      F.col("c").cast("decimal(4,3)").alias("confidence")) for source, df in named.items()]
+    found = reduce(DataFrame.unionByName, rows).where(F.col("domain") != "-")
+    found = found.groupBy("rut", "domain", "source").agg(F.max("confidence").alias("confidence"))
+    # At most one row per source is left for each company and domain.
+    return found.withColumn("support", F.count_if(F.col("source") != "EXISTING").over(
+        Window.partitionBy("rut", "domain")))
+
+
+def domain_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sources name which domain for each active company."""
+    t = Tables(spark, folder)
+    return domain_evidence_frame(t.companies, t.domain_feed, t.responses)
+
+
 # ----------------------------------------------------------- candidate lists
 
 def _candidate_names(companies: DataFrame) -> DataFrame:
@@ -321,18 +357,41 @@ def _candidate_names(companies: DataFrame) -> DataFrame:
         .withColumn("key", name_key("name"))
 
 
-def top_domain_candidates(spark: SparkSession, folder: str, threshold: float = 0.75, k: int = 5) -> DataFrame:
-    """Up to k likely new domains per unserved company, by similarity."""
-    t = Tables(spark, folder)
-    domains = feed_domains(t.domain_feed)
-    names = _candidate_names(t.companies).where(F.length("name") >= 3)
-    cands = name_candidates(names, domains, "name").join(names.select("rut", "key"), "rut")
+def ranked_candidates(names: DataFrame, domain_feed: DataFrame, threshold: float, k: int) -> DataFrame:
+    """(rut, rank, domain, score): up to k new domains that hold a keyword of
+    the name, for each of `names` (rut, name, key), most similar first."""
+    names = names.where(F.length("name") >= 3)
+    cands = name_candidates(names, feed_domains(domain_feed), "name").join(names.select("rut", "key"), "rut")
     scored = cands.where(name_similarity(F.col("key"), name_key("base")) >= threshold) \
         .select("rut", "domain", similarity_exact(F.col("key"), name_key("base")).alias("score"))
     ranked = top_k_per_group(scored, ["rut"], [F.col("score").desc(), F.col("domain").asc()], k)
     return ranked.select("rut", F.col("rank").cast("int"), "domain", "score")
 
 
+def top_domain_candidates(spark: SparkSession, folder: str, threshold: float = 0.75, k: int = 5) -> DataFrame:
+    """Up to k likely new domains per unserved company, by similarity."""
+    t = Tables(spark, folder)
+    return ranked_candidates(_candidate_names(t.companies), t.domain_feed, threshold, k)
+
+
+def domains_for_names_frame(names: DataFrame, domain_feed: DataFrame, threshold: float = 0.75,
+                            limit: int = 5) -> DataFrame:
+    """(name, rank, domain, score): up to `limit` likely new domains for each
+    distinct `name` as a user types it, known to the directory or not. Names
+    without letters or digits, and those under 3 characters, get none."""
+    if not 1 <= limit <= 20:
+        raise ValueError("limit must be from 1 to 20")
+    typed = names.select(F.col("name").alias("rut"), "name", name_key("name").alias("key")) \
+        .where(F.col("key") != "").distinct()
+    return ranked_candidates(typed, domain_feed, threshold, limit).withColumnRenamed("rut", "name")
+
+
+def domains_for_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely new domains for every supplier name of the procurement archives."""
+    t = Tables(spark, folder)
+    return domains_for_names_frame(t.order_lines.select(strip("nombre_proveedor").alias("name")), t.domain_feed)
+
+
 def top_domain_candidates_wide(spark: SparkSession, folder: str, threshold: float = 0.72, k: int = 10,
                                min_candidates: int = 10) -> DataFrame:
     """Up to k likely domains per unserved company; names with few keyword
