@@ -13,9 +13,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from padron.llm.textblocks import LOWER, TextBlock, find_words, text_blocks, word_hashes
 from padron.sources.tables import read_table
@@ -174,23 +173,21 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     return out
 
 
-def cut_spans(text: pd.Series, spans: pd.Series) -> pd.Series:
-    def cut(value, ranges):
-        data, kept, at = value.encode(), [], 0
-        for span in ranges:
-            kept.append(data[at:span["first_byte"]])
-            at = span["end_byte"]
-        return b"".join([*kept, data[at:]]).decode()
-    return pd.Series([value if value is None or not len(ranges) else cut(value, ranges)
-                      for value, ranges in zip(text, spans)], dtype=object)
+def cut_spans(text: Column, spans: Column) -> Column:
+    """Text without some byte ranges, which are in order and don't overlap."""
+    data = text.cast("binary")
+    starts = F.concat(F.array(F.lit(0).cast("long")), spans["end_byte"])
+    ends = F.concat(spans["first_byte"], F.array(F.octet_length(text).cast("long")))
+    return F.array_join(F.zip_with(starts, ends, lambda a, b: F.substr(
+        data, (a + 1).cast("int"), (b - a).cast("int")).cast("string")), "")
 
 
 def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                          text: str = "text") -> DataFrame:
     """The documents without the words of any benchmark passage; all rows and columns stay."""
     found = find_contamination(documents, benchmark, window, text)
-    cut = F.pandas_udf(cut_spans, "string")
-    clean = F.when(F.size("contamination.spans") > 0, cut(F.col(text), F.col("contamination.spans"))).otherwise(F.col(text))
+    spans = F.col("contamination.spans")
+    clean = F.when(F.size(spans) > 0, cut_spans(F.col(text), spans)).otherwise(F.col(text))
     return found.select(*[clean.alias(c) if c == text else c for c in documents.columns])
 
 

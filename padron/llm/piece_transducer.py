@@ -23,7 +23,9 @@ SPACE = "▁"
 FORBIDDEN = float("inf")
 #: A path never crosses from a character to a space sign within one piece, so texts fall into these parts.
 PART = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_WORDS = 500_000
+#: How many words and pairs of pieces a process remembers.
+CACHED_WORDS = 1 << 17
+CACHED_PAIRS = 1 << 18
 
 
 class PieceTransducer:
@@ -41,16 +43,26 @@ class PieceTransducer:
         self.ids = {p.piece: k for k, p in normal}
         self.scores = {p.piece: p.score for _, p in normal}
         self.byte_ids = {int(p.piece[3:5], 16): k for k, p in enumerate(spec.pieces) if p.type == p.BYTE}
-        self.reach: dict[str, int] = {}            # the longest piece that begins with one or two characters
-        for piece in self.ids:
-            self.reach[piece[:2]] = max(self.reach.get(piece[:2], 1), len(piece))
+        self.arcs = self._arcs()
         self.output = [p.piece.replace(SPACE, " ").encode() if p.type in (p.NORMAL, p.USER_DEFINED) else b""
                        for p in spec.pieces]
         for value, k in self.byte_ids.items():
             self.output[k] = bytes([value])
         self.merges = functools.lru_cache(None)(self._merges)
-        self.pair_cost = functools.lru_cache(1 << 20)(self._pair_cost)
-        self.words: dict[str, bytes] = {}          # ids of words after a single space
+        self.pair_cost = functools.lru_cache(CACHED_PAIRS)(self._pair_cost)
+        self.part_ids = lambda part: array("i", self.shortest_path(part)).tobytes()
+        #: Ids of words after a single space. Words recur, so the latest are remembered.
+        self.word_ids = functools.lru_cache(CACHED_WORDS)(lambda word: self.part_ids(SPACE + word))
+
+    def _arcs(self) -> dict[str, tuple[int, ...]]:
+        """Lengths of the pieces that may stand where a text goes on with some three characters, longest
+        first. Keys of one or two characters serve ends of texts and characters that begin no longer piece."""
+        longer: dict[str, set[int]] = {}
+        for piece in self.ids:
+            longer.setdefault(piece[:3], set()).add(len(piece))
+            longer.setdefault(piece[:2], set())
+        return {start: tuple(sorted(lengths | {k for k in (1, 2) if start[:k] in self.ids and k <= len(start)}, reverse=True))
+                for start, lengths in longer.items()}
 
     def _merges(self, piece: str) -> list[tuple[float, str, str]]:
         """How the characters of a piece merge into it: before each merge its score and the first and
@@ -85,19 +97,18 @@ class PieceTransducer:
 
     def shortest_path(self, part: str) -> list[int]:
         """Piece ids of the cheapest path through the lattice of one part."""
-        ids, reach, pair_cost, size = self.ids, self.reach, self.pair_cost, len(part)
+        ids, arcs, pair_cost, size = self.ids, self.arcs, self.pair_cost, len(part)
         path: list[str] = []
         dead: set[tuple[int, str]] = set()
         at, last = 0, None                        # last: the piece before; None after bytes and at the start
-        length = reach.get(part[:2], 1)
+        below = size + 1                          # only pieces shorter than this are still to be tried here
         while at < size:
-            while length:
+            for length in arcs.get(part[at:at + 3]) or arcs.get(part[at:at + 2]) or (1,):
                 piece = part[at:at + length]
-                if piece in ids and len(piece) == length and (last is None or not pair_cost(last, piece)) \
-                        and (at, piece) not in dead:
+                if length < below and piece in ids and at + length <= size \
+                        and (last is None or not pair_cost(last, piece)) and not (dead and (at, piece) in dead):
                     last = piece
                     break
-                length -= 1
             else:
                 if part[at] not in ids:           # byte fallback: the character passes as bytes
                     piece, last = part[at], None
@@ -106,31 +117,23 @@ class PieceTransducer:
                     at -= len(piece)
                     dead.add((at, piece))
                     last = path[-1] if path and path[-1] in ids else None
-                    length = len(piece) - 1
+                    below = len(piece)
                     continue
             path.append(piece)
             at += len(piece)
-            length = reach.get(part[at:at + 2], 1)
-        return [k for piece in path for k in ((ids[piece],) if piece in ids else map(self.byte_ids.get, piece.encode()))]
+            below = size + 1
+        try:
+            return [ids[piece] for piece in path]
+        except KeyError:
+            return [k for piece in path for k in ([ids[piece]] if piece in ids else map(self.byte_ids.get, piece.encode()))]
 
     def encode(self, text: str) -> bytes:
         """Ids as native 32-bit integers."""
         if not text:
             return b""
         if "  " in text or SPACE in text or text[0] == " " or not self.prefix:
-            return b"".join(array("i", self.shortest_path(part)).tobytes()
-                            for part in PART.findall(self.prefix + text.replace(" ", SPACE)))
-        words, known = text.split(" "), self.words
-        out = list(map(known.get, words))
-        if None in out:
-            if len(known) >= CACHED_WORDS:
-                known.clear()
-            for k, word in enumerate(words):
-                if out[k] is None:
-                    if word not in known:
-                        known[word] = array("i", self.shortest_path(SPACE + word)).tobytes()
-                    out[k] = known[word]
-        return b"".join(out)
+            return b"".join(map(self.part_ids, PART.findall(self.prefix + text.replace(" ", SPACE))))
+        return b"".join(map(self.word_ids, text.split(" ")))
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.output.__getitem__, ids)).decode(errors="replace")
