@@ -35,7 +35,7 @@ from padron.sources.tables import read_table
 SHINGLE = 5
 SKETCH_BITS = 2048
 KEYS_PER_BUCKET = 1 << 20
-KEYS_PER_FLUSH = 1 << 21
+KEYS_PER_FLUSH = 1 << 19
 CELL_NODES = 4096
 #: Upper ends of the size bands, each half as large again as the one before.
 BANDS = np.unique(np.floor(4 * 1.5 ** np.arange(1, 60)).astype(np.int64))
@@ -123,7 +123,8 @@ def meetings(documents: DataFrame, text: str, buckets: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), *[pa.binary()] * 3))],
                                               ["bucket", "keys", "nodes", "owners"])
 
-        waiting, nodes, seen, size = [], [], set(), 0
+        seen = set()
+        waiting, nodes, size = [], [], 0
         for block in text_blocks(batches, text):
             for shingles in shingle_sets(block):
                 if len(shingles) < 5:              # so small sets are similar only if they are equal
@@ -137,7 +138,7 @@ def meetings(documents: DataFrame, text: str, buckets: int) -> DataFrame:
                 size += len(waiting[-1])
                 if size >= KEYS_PER_FLUSH:
                     yield packed(flush())
-                    waiting, nodes, seen, size = [], [], set(), 0
+                    waiting, nodes, size = [], [], 0
         if waiting:
             yield packed(flush())
 

@@ -26,6 +26,8 @@ PART = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: How many words and pairs of pieces a process remembers.
 CACHED_WORDS = 1 << 17
 CACHED_PAIRS = 1 << 18
+#: Pieces up to this length are found by a lookup of the next characters alone.
+ARC_KEY = 4
 
 
 class PieceTransducer:
@@ -54,15 +56,17 @@ class PieceTransducer:
         #: Ids of words after a single space. Words recur, so the latest are remembered.
         self.word_ids = functools.lru_cache(CACHED_WORDS)(lambda word: self.part_ids(SPACE + word))
 
-    def _arcs(self) -> dict[str, tuple[int, ...]]:
-        """Lengths of the pieces that may stand where a text goes on with some three characters, longest
-        first. Keys of one or two characters serve ends of texts and characters that begin no longer piece."""
-        longer: dict[str, set[int]] = {}
+    def _arcs(self) -> dict[str, tuple[str, ...]]:
+        """Pieces that may stand where a text goes on with some `ARC_KEY` characters, longest first. Shorter
+        keys serve ends of texts and characters that begin no longer piece."""
+        longer: dict[str, list[str]] = {}
         for piece in self.ids:
-            longer.setdefault(piece[:3], set()).add(len(piece))
-            longer.setdefault(piece[:2], set())
-        return {start: tuple(sorted(lengths | {k for k in (1, 2) if start[:k] in self.ids and k <= len(start)}, reverse=True))
-                for start, lengths in longer.items()}
+            for size in range(2, ARC_KEY):
+                longer.setdefault(piece[:size], [])
+            longer.setdefault(piece[:ARC_KEY], []).extend([piece] if len(piece) > ARC_KEY else [])
+        return {start: (*sorted(pieces, key=len, reverse=True),
+                        *(start[:k] for k in range(len(start), 0, -1) if start[:k] in self.ids))
+                for start, pieces in longer.items()}
 
     def _merges(self, piece: str) -> list[tuple[float, str, str]]:
         """How the characters of a piece merge into it: before each merge its score and the first and
@@ -103,10 +107,11 @@ class PieceTransducer:
         at, last = 0, None                        # last: the piece before; None after bytes and at the start
         below = size + 1                          # only pieces shorter than this are still to be tried here
         while at < size:
-            for length in arcs.get(part[at:at + 3]) or arcs.get(part[at:at + 2]) or (1,):
-                piece = part[at:at + length]
-                if length < below and piece in ids and at + length <= size \
-                        and (last is None or not pair_cost(last, piece)) and not (dead and (at, piece) in dead):
+            for piece in arcs.get(part[at:at + ARC_KEY]) or arcs.get(part[at:at + 3]) or arcs.get(part[at:at + 2]) \
+                    or ((part[at],) if part[at] in ids else ()):
+                if (len(piece) <= ARC_KEY or part.startswith(piece, at)) \
+                        and (not dead or len(piece) < below and (at, piece) not in dead) \
+                        and (last is None or not pair_cost(last, piece)):
                     last = piece
                     break
             else:
