@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -31,6 +32,7 @@ SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 64
 TOKENS_PER_FILE = 1 << 25
 CACHED_WORDS = 500_000
+WORDS_PER_CALL = 4096
 MANIFEST = "part int, number int, name string, n_tokens bigint"
 
 
@@ -44,17 +46,18 @@ class WordEncoder:
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        out = list(map(self.known.get, words))
-        if None in out:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            new = list(dict.fromkeys(w for w in words if w not in self.known))
-            for word, ids in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                self.known[word] = np.array(ids.ids, self.dtype).tobytes()
-            out = list(map(self.known.__getitem__, words))
-        return b"".join(out)
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Ids of each text. The new words of all texts go to the tokenizer together."""
+        split = [text.split() for text in texts]
+        new = list(set().union(*split).difference(self.known))
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known.clear()
+            new = list(set().union(*split))
+        for low in range(0, len(new), WORDS_PER_CALL):
+            words = new[low:low + WORDS_PER_CALL]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+            self.known.update(zip(words, (array(self.dtype().dtype.char, ids.ids).tobytes() for ids in found)))
+        return (b"".join(map(self.known.__getitem__, words)) for words in split)
 
 
 class SequenceWriter:
@@ -117,9 +120,10 @@ def write_sequences(documents: DataFrame, folder: str, tokenizer: str, end_id: i
         encoder, writer, files = WordEncoder(shared.value), None, []
         end = np.array([end_id], encoder.dtype).tobytes()
         for block in text_blocks(batches, text):
-            for row, doc_id in enumerate(block.rows.column(0).to_pylist()):
+            texts = [block.text(row) for row in range(block.rows.num_rows)]
+            for doc_id, ids in zip(block.rows.column(0).to_pylist(), encoder.encode(texts)):
                 writer = writer or SequenceWriter(folder, encoder.dtype, length)
-                writer.add(doc_id, encoder.encode(block.text(row)) + end)
+                writer.add(doc_id, ids + end)
                 if writer.total >= TOKENS_PER_FILE:
                     files.append(writer.close())
                     writer = None
