@@ -127,7 +127,7 @@ def meetings(documents: DataFrame, text: str, buckets: int) -> DataFrame:
         waiting, nodes, size = [], [], 0
         for block in text_blocks(batches, text):
             for shingles in shingle_sets(block):
-                if len(shingles) < 5:              # so small sets are similar only if they are equal
+                if len(shingles) < 4:              # so small sets are similar only if they are equal: 3 of 4 is too little
                     continue
                 node = set_id(shingles)
                 if node in seen:                   # copies within a task are sent once

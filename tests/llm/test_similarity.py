@@ -40,6 +40,15 @@ def test_groups_match_all_pairs(texts, monkeypatch):
     assert found == expected(rows)
 
 
+def test_short_texts_with_one_more_word(texts, passages):
+    rows = []
+    for family in range(30):
+        words = passages(0, 10, f"f{family}w").split()
+        rows += [(len(rows) + k, " ".join(words[:count])) for k, count in enumerate((7, 8, 9, 10))]
+    found = {r[0]: (r[1], r[2]) for r in near_duplicates.similar_groups(texts(rows)).collect()}
+    assert found == expected(rows) and found[2] == (5, 1)
+
+
 def test_one_document_of_each_group_stays(texts, passages):
     text = passages(0, 100)
     kept = near_duplicates.keep_one_of_each_group(texts([(5, text), (3, text + " end"), (9, passages(500, 40)), (10, None)]))
