@@ -66,8 +66,9 @@ class PhraseIndex:
     def __init__(self, sequence: np.ndarray, sample_every: int = 8):
         order = suffix_order(sequence)
         before = sequence[order - 1]                      # the transform: what precedes each suffix
-        self.matrix = WaveletMatrix(before, int(sequence.max(initial=1)))
-        counts = np.bincount(sequence, minlength=int(sequence.max(initial=1)) + 2)
+        absent = int(sequence.max(initial=1)) + 1         # stands for all symbols that the sequence lacks
+        self.matrix = WaveletMatrix(before, absent)
+        counts = np.bincount(sequence, minlength=absent + 1)
         self.first = np.concatenate([[0], np.cumsum(counts)])
         self.before = before
         # The first suffix of a passage is always stored, so no walk crosses a 0.

@@ -47,6 +47,19 @@ def test_phrase_index_finds_all_places():
         assert sorted(index.locate(np.arange(low, high))) == places
 
 
+@pytest.mark.parametrize("largest", [1, 2, 3, 7])
+def test_phrases_with_symbols_that_the_index_lacks(largest):
+    index = PhraseIndex(np.array([*range(1, largest + 1), largest, 0]))
+    low, high = index.search(np.array([[largest, largest + 1], [largest + 1, largest], [largest + 5, largest + 5], [largest, largest]]))
+    assert (high - low).tolist() == [0, 0, 0, 1]
+
+
+def test_benchmark_item_of_which_a_text_has_one_word(spark, texts):
+    items = spark.createDataFrame([(k, f"{a} {b}") for k, (a, b) in enumerate([("red", "blue"), ("blue", "red")])], "item_id int, text string")
+    rows = find_contamination(texts([(1, "red red"), (2, "blue blue")]).repartition(2, "doc_id"), items).collect()
+    assert [r.contamination.spans for r in rows] == [[], []]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 1])
 def test_benchmark_passages_go(spark, texts, passages, block_bytes):
     items = spark.createDataFrame([(1, passages(0, 15)), (2, "Short item"), (3, None), (4, passages(5, 12)), (1, passages(0, 15))],
