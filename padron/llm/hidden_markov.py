@@ -34,7 +34,7 @@ def pieces(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 def expected_counts(model: Model, rows: np.ndarray) -> Model:
     """One Baum-Welch step: expected starts, moves and emissions of some pieces, not normalised."""
     states, n = len(model.start), len(rows)
-    emit = np.concatenate([model.emit, np.ones((states, 1))], axis=1).T      # -1 emits nothing and costs nothing
+    emit = np.ascontiguousarray(np.concatenate([model.emit.T, np.ones((1, states))]))      # -1 emits nothing and costs nothing
     forward = np.empty((PIECE + 1, n, states))
     scale = np.empty((PIECE, n, 1))
     forward[0] = model.start
@@ -63,7 +63,7 @@ def log_likelihoods(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> np
     all pieces at once, then each sequence goes through its pieces in order."""
     rows, owner = pieces(symbols, bounds)
     states = len(model.start)
-    emit = np.concatenate([model.emit, np.ones((states, 1))], axis=1).T
+    emit = np.ascontiguousarray(np.concatenate([model.emit.T, np.ones((1, states))]))
     through = np.broadcast_to(np.eye(states), (len(rows), states, states)).copy()
     logs = np.zeros(len(rows))
     for t in range(PIECE):

@@ -1,13 +1,14 @@
 """Score documents with a hidden Markov language model trained on the corpus.
 
-The model's symbols are the most frequent words, an end sign and classes of all
-other words by their last letters; within a class a word has its smoothed share
-of the class. Latent states learn what goes together, such as a language.
+The model's symbols are all words of the training documents and an end sign.
+Latent states learn what goes together, such as a language. A word that training
+never met goes by the states of known words with the same last letters.
 
 * Word counts cover all training documents. Groups of documents send each
   distinct word once to the shard that adds it up, and get its total back.
-* Baum-Welch passes run over all training documents; tasks send sums of expected
-  counts, whose size does not depend on the data.
+* Baum-Welch passes run over all training documents. How often each state is
+  expected to emit each word is added up in the same way, so no task or driver
+  ever holds the whole vocabulary.
 * The probability of a text is exact for its whole length.
 """
 
@@ -27,11 +28,13 @@ from padron.session import ensure_checkpoint_dir
 from padron.sources.tables import read_table
 
 STATES = 8
+#: Words with a place of their own when the states are first told apart; training then goes by all words.
 FREQUENT_WORDS = 4096
 CLASSES = 512
 PASSES = 3
 SEED_WORDS = 64
 GROUP_BYTES = 8 << 20
+PIECES_AT_ONCE = 2048
 RESULT = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
@@ -44,7 +47,7 @@ def word_codes(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Alphabet:
-    """Symbols: frequent words, then classes of the others, then the end of a text."""
+    """Symbols that the first model knows: frequent words, then classes of the others, then the end of a text."""
 
     def __init__(self, frequent: np.ndarray):
         self.frequent = np.sort(frequent)
@@ -79,15 +82,31 @@ def shards_of(words: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]
         yield k, order[cuts[k]:cuts[k + 1]]
 
 
+def pack(ids: np.ndarray, counts: np.ndarray, shares: np.ndarray | None = None) -> bytes:
+    """Some words of a shard, in order, with counts and how these are shared by states (to three digits)."""
+    data = np.diff(ids, prepend=0).astype(np.int32).tobytes() + counts.astype(np.int64).tobytes()
+    if shares is not None:
+        data += np.ascontiguousarray(shares.T.astype(np.float16)).view(np.uint8).reshape(-1, 2).T.tobytes()
+    return zstandard.compress(data, 3)
+
+
+def unpack(packed: bytes, states: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What `pack` was given; states: 0 if it had no shares."""
+    data = zstandard.decompress(packed)
+    n = len(data) // (12 + 2 * states)
+    shares = np.ascontiguousarray(np.frombuffer(data[12 * n:], np.uint8).reshape(2, -1).T).view(np.float16)
+    return np.cumsum(np.frombuffer(data[:4 * n], np.int32), dtype=np.int64), np.frombuffer(data[4 * n:12 * n], np.int64), \
+        shares.reshape(states, n).T.astype(np.float64)
+
+
 def count_words(rows: DataFrame, shards: int) -> DataFrame:
-    """Totals over training documents. Rows with a group hold the counts of its words in one shard;
-    rows without hold a shard's summary: (distinct, all, sum of counts by class, most frequent words)."""
+    """Totals over training documents. Rows with a group hold places and counts of its words in one shard;
+    rows without hold a shard's summary: (distinct, all, most frequent words)."""
     def send(table: pa.Table) -> pa.Table:
-        _, classes, bounds, words, first, place = group_words(table)
+        _, _, bounds, words, _, place = group_words(table)
         learn = np.repeat(~table["held_out"].to_numpy(), np.diff(bounds))
         counts = np.bincount(place[learn], minlength=len(words))
-        sent = [(k, zstandard.compress(words[w].tobytes() + counts[w].tobytes() + classes[first[w]].astype(np.uint16).tobytes(), 3))
-                for k, w in shards_of(words, shards)]
+        sent = [(k, zstandard.compress(words[w].tobytes() + counts[w].tobytes(), 3)) for k, w in shards_of(words, shards)]
         return pa.table({"shard": pa.array([k for k, _ in sent], pa.int32()), "group": pa.array(
             [table["group"][0].as_py()] * len(sent), pa.int32()), "packed": pa.array([p for _, p in sent], pa.binary())})
 
@@ -95,19 +114,16 @@ def count_words(rows: DataFrame, shards: int) -> DataFrame:
         parts = []
         for packed in table["packed"].to_pylist():
             data = zstandard.decompress(packed)
-            n = len(data) // 18
-            parts.append((np.frombuffer(data[:8 * n], np.uint64), np.frombuffer(data[8 * n:16 * n], np.int64),
-                          np.frombuffer(data[16 * n:], np.uint16)))
-        words, first, place = np.unique(np.concatenate([p[0] for p in parts]), return_index=True, return_inverse=True)
+            n = len(data) // 16
+            parts.append((np.frombuffer(data[:8 * n], np.uint64), np.frombuffer(data[8 * n:], np.int64)))
+        words, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
         counts = np.bincount(place, np.concatenate([p[1] for p in parts]), len(words)).astype(np.int64)
-        classes = np.concatenate([p[2] for p in parts])[first].astype(np.int64)
         ends = np.cumsum([len(p[0]) for p in parts])
-        back = [zstandard.compress(counts[place[end - len(p[0]):end]].tobytes(), 3) for p, end in zip(parts, ends)]
+        back = [pack(ids := place[end - len(p[0]):end], counts[ids]) for p, end in zip(parts, ends)]
         seen = counts > 0
         top = np.argsort(-counts, kind="stable")[:FREQUENT_WORDS]
         top = top[counts[top] > 0]
-        summary = pickle.dumps((int(seen.sum()), int(counts.sum()), np.bincount(classes[seen], counts[seen] + 0.5, CLASSES),
-                                (words[top], counts[top], classes[top])))
+        summary = pickle.dumps((int(seen.sum()), int(counts.sum()), (words[top], counts[top])))
         shard = table["shard"][0].as_py()
         return pa.table({"shard": pa.array([shard] * (len(back) + 1), pa.int32()),
                          "group": pa.array([*table["group"].to_pylist(), None], pa.int32()),
@@ -166,8 +182,8 @@ def normalised(counts: Model, overall: np.ndarray) -> Model:
     return Model(scale(counts.start + 0.1), scale(counts.move + 0.1), scale(counts.emit + 10 * share))
 
 
-def train(documents: DataFrame, alphabet: Alphabet, seeds: np.ndarray, states: int, passes: int) -> Model:
-    """Baum-Welch over all of `documents`. Long texts count as pieces that start anew."""
+def starting_model(documents: DataFrame, alphabet: Alphabet, seeds: np.ndarray, states: int) -> Model:
+    """A model from what follows the most frequent words. Its emissions are relative to the symbols' overall shares."""
     def follow(hashes, classes, bounds):
         symbols, _ = alphabet.sequences(hashes, classes, bounds)
         place = np.full(alphabet.size, -1)
@@ -181,15 +197,84 @@ def train(documents: DataFrame, alphabet: Alphabet, seeds: np.ndarray, states: i
         return [np.bincount(pair, minlength=len(seeds) * alphabet.size).reshape(len(seeds), -1).astype(np.float64)]
 
     counted = sum_over_documents(documents, follow)
-    model = first_model(counted[0] if counted else np.zeros((1, alphabet.size)), states)
-    for _ in range(passes if counted else 0):
-        def learn(hashes, classes, bounds, model=model):
-            rows, _ = pieces(*alphabet.sequences(hashes, classes, bounds))
-            counts = expected_counts(model, rows)
-            return [counts.start, counts.move, counts.emit]
-        start, move, emit = sum_over_documents(documents, learn)
-        model = normalised(Model(start[0], move, emit), emit.sum(axis=0))
-    return model
+    model = first_model(counted[0] if counted and len(seeds) else np.zeros((1, alphabet.size)), states)
+    return Model(model.start, model.move, model.emit / model.emit.mean(axis=0))
+
+
+class GroupModel:
+    """The model as far as the words of a group need it, from the answers of the shards.
+
+    Emissions are relative to the smoothed frequency of a word. Half an occurrence more of each word is
+    shared by the states like all words together, so the probabilities of each state add up to one."""
+
+    def __init__(self, answers: pa.Table, words: np.ndarray, classes: np.ndarray, shards: int, learned: int,
+                 first: Model, alphabet: Alphabet):
+        packed = dict(zip(answers["shard"].to_pylist(), answers["counts"].to_pylist()))
+        states = len(first.start)
+        trained = -1 in packed
+        self.ids, self.counts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        shares = np.zeros((len(words), states))
+        for k, which in shards_of(words, shards):
+            self.ids[which], self.counts[which], part = unpack(packed[k], states if trained else 0)
+            if trained:
+                shares[which] = part / np.maximum(part.sum(axis=1, keepdims=True), 0.5)
+        if not trained:
+            symbols = np.append(alphabet.symbols(words, classes), alphabet.end)
+            self.model = Model(first.start, first.move, first.emit[:, symbols])
+            return
+        sums = np.stack([np.frombuffer(packed[-1 - k], np.float64) for k in range(states)])
+        start, move, end, by_class = sums[:, 0], sums[:, 1:states + 1].T, sums[:, [states + 1]], sums[:, states + 2:]
+        usual = np.maximum(move.sum(axis=0), 1e-3)[:, None] / max(move.sum(), 1e-3)
+        relative = lambda expected, count: (expected + 0.5 * usual) / ((count + 0.5) * usual)
+        emit = np.where(self.counts > 0, relative(shares.T * self.counts, self.counts),
+                        relative(by_class, by_class.sum(axis=0))[:, classes])
+        scale = lambda m: (m + 0.1) / (m + 0.1).sum(axis=-1, keepdims=True)
+        self.model = Model(scale(start), scale(move), np.concatenate([emit, relative(end, learned)], axis=1))
+
+
+def train(rows: DataFrame, answers: DataFrame, shards: int, states: int, group_model) -> DataFrame:
+    """One Baum-Welch pass over the training documents. Long texts count as pieces that start anew.
+
+    Takes and returns answers to the groups: of shards from 0 the totals of their words, of -1 - k what
+    is expected of state k as a whole: starts, moves into it, ends and words by class."""
+    def learn(table: pa.Table, answers: pa.Table) -> pa.Table:
+        _, classes, bounds, words, first, place = group_words(table)
+        known = group_model(answers, words, classes[first])
+        held_out = table["held_out"].to_numpy()
+        parts, owner = pieces(np.insert(place, bounds[1:], len(words)), bounds + np.arange(len(bounds)))
+        parts = parts[~held_out[owner]]
+        start, move, emit = np.zeros(states), np.zeros((states, states)), np.zeros((states, len(words) + 1))
+        for low in range(0, len(parts), PIECES_AT_ONCE):
+            found = expected_counts(known.model, parts[low:low + PIECES_AT_ONCE])
+            start, move, emit = start + found.start, move + found.move, emit + found.emit
+        counts = np.bincount(place[np.repeat(~held_out, np.diff(bounds))], minlength=len(words))
+        shares = (emit[:, :-1] / np.maximum(counts, 1)).T
+        by_class = np.stack([np.bincount(classes[first], e, CLASSES) for e in emit[:, :-1]])
+        sums = np.concatenate([start[:, None], move.T, emit[:, -1:], by_class], axis=1)
+        sent = [(k, pack(known.ids[w], counts[w], shares[w])) for k, w in shards_of(words, shards)] \
+            + [(-1 - k, row.tobytes()) for k, row in enumerate(sums)]
+        return pa.table({"shard": pa.array([k for k, _ in sent], pa.int32()), "group": pa.array(
+            [table["group"][0].as_py()] * len(sent), pa.int32()), "counts": pa.array([p for _, p in sent], pa.binary())})
+
+    def total(table: pa.Table) -> pa.Table:
+        table = table.sort_by("group")
+        sent = table["counts"].to_pylist()
+        if table["shard"][0].as_py() < 0:
+            back = [sum(np.frombuffer(b, np.float64) for b in sent).tobytes()] * len(sent)
+        else:
+            parts = [unpack(b, states) for b in sent]
+            size = max((int(ids[-1]) + 1 for ids, _, _ in parts if len(ids)), default=0)
+            counts, expected = np.zeros(size, np.int64), np.zeros((size, states))
+            for ids, own, shares in parts:
+                counts[ids] += own
+                expected[ids] += own[:, None] * shares
+            expected /= np.maximum(counts, 1)[:, None]
+            back = [pack(ids, counts[ids], expected[ids]) for ids, _, _ in parts]
+        return pa.table({"shard": table["shard"], "group": table["group"], "counts": pa.array(back, pa.binary())})
+
+    schema = "shard int, group int, counts binary"
+    return rows.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(learn, schema) \
+        .groupBy("shard").applyInArrow(total, schema)
 
 
 def score_documents(documents: DataFrame, held_out, key: str = "doc_id", text: str = "text", states: int = STATES,
@@ -212,44 +297,43 @@ def score_documents(documents: DataFrame, held_out, key: str = "doc_id", text: s
     rows = rows.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int"))
     counted = count_words(rows, shards).checkpoint()
 
-    distinct, total, mass, tops = 0, 0, np.zeros(CLASSES), []
+    distinct, total, tops = 0, 0, []
     for row in counted.where("group is null").select("counts").toLocalIterator():
-        v, n, by_class, top = pickle.loads(row["counts"])
-        distinct, total, mass = distinct + v, total + n, mass + by_class
+        v, n, top = pickle.loads(row["counts"])
+        distinct, total = distinct + v, total + n
         tops = [np.concatenate(c) for c in zip(*[t for t in [tops, top] if len(t)])]
         best = np.argsort(-tops[1], kind="stable")[:FREQUENT_WORDS]
         tops = [c[best] for c in tops]
-    words, counts, classes = tops if len(tops) else (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-    mass = mass - np.bincount(classes, counts + 0.5, CLASSES) + 0.5          # frequent words are no part of their class
+    words = tops[0] if len(tops) else np.zeros(0, np.uint64)
     distinct, total = distinct + (learned > 0), total + learned              # the end is a token too
     alphabet = Alphabet(words)
     seeds = np.searchsorted(alphabet.frequent, words[:SEED_WORDS])
-    model = train(rows.where(~F.col("held_out")), alphabet, seeds, states, passes)
-    frequent, class_log = len(words), np.log10(np.maximum(mass, 0.5))
-    shared = spark.sparkContext.broadcast((alphabet, model))
+    first = starting_model(rows.where(~F.col("held_out")), alphabet, seeds, states)
+    shared = spark.sparkContext.broadcast((first, alphabet))
+
+    def group_model(answers: pa.Table, words: np.ndarray, classes: np.ndarray) -> GroupModel:
+        return GroupModel(answers, words, classes, shards, learned, *shared.value)
+
+    answers = counted.where("group is not null")
+    for _ in range(passes):
+        answers = train(rows, answers, shards, states, group_model)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        alphabet, model = shared.value
-        hashes, classes, bounds, words, _, place = group_words(table)
-        known = np.zeros(len(words), np.int64)
-        packed = dict(zip(answers["shard"].to_pylist(), answers["counts"].to_pylist()))
-        for k, which in shards_of(words, shards):
-            known[which] = np.frombuffer(zstandard.decompress(packed[k]), np.int64)
-        count = known[place]
-        log = np.log10(count + 0.5)
-        symbols = alphabet.symbols(hashes, classes)
-        inside = np.where(symbols >= frequent, log - class_log[classes], 0.0)
+        _, classes, bounds, words, first, place = group_words(table)
+        known = group_model(answers, words, classes[first])
+        count = known.counts[place]
         add = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
         tokens = np.diff(bounds) + 1
-        base = add(log) + np.log10(learned + 0.5) - tokens * np.log10(total + 0.5 * (distinct + 1))
-        found = log_likelihoods(model, *alphabet.sequences(hashes, classes, bounds)) + add(inside)
+        base = add(np.log10(count + 0.5)) + np.log10(learned + 0.5) - tokens * np.log10(total + 0.5 * (distinct + 1))
+        symbols = np.insert(place, bounds[1:], len(words))
+        found = base + log_likelihoods(known.model, symbols, bounds + np.arange(len(bounds)))
         return pa.table({"doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": pa.array(tokens, pa.int64()),
                          "n_known": pa.array(add(count > 0) + (learned > 0), pa.int64()),
                          "train_tokens": pa.array([total] * len(tokens), pa.int64()),
                          "base_score": pa.array(base), "score": pa.array(found)})
 
     schema = rows.select("doc_id", "held_out").schema.simpleString()[7:-1].replace(":", " ").replace(",", ", ")
-    return rows.groupBy("group").cogroup(counted.where("group is not null").groupBy("group")) \
+    return rows.groupBy("group").cogroup(answers.groupBy("group")) \
         .applyInArrow(score, f"{schema}, {RESULT}")
 
 

@@ -39,6 +39,16 @@ def test_held_out_texts_gain_from_states(texts):
     assert found[0].train_tokens == sum(len((t or "").split()) + 1 for t in learned)
 
 
+def test_states_know_rare_words_too(texts):
+    """Made-up languages of more words than the first model tells apart, all with the same last letters."""
+    random.seed(6)
+    languages = [[f"{p}{k}ing" for k in range(6000)] for p in ("en", "fr", "de")]
+    rows = [(k, " ".join(random.choices(languages[k % 3], k=400))) for k in range(450)]
+    found = score_documents(texts(rows), F.col("doc_id") % 5 == 1).where("held_out").collect()
+    gain = sum(r.score - r.base_score for r in found) / sum(r.n_tokens for r in found)
+    assert gain > 0.3
+
+
 def test_no_training_documents(texts):
     rows = score_documents(texts([(1, "a b"), (2, None)]), F.lit(True)).collect()
     assert {(r.n_tokens, r.n_known, r.train_tokens) for r in rows} == {(3, 0, 0), (1, 0, 0)}
