@@ -13,6 +13,10 @@ is ever sent. The steps:
 3. Fragments with equal anchors meet in one shard, which tells what to remove.
 4. Each group puts the answers together and returns its documents.
 
+An anchor may have very many surroundings, such as a line that a third of the
+documents share. Its windows are compared as wholes then: their hashes are
+spread over all shards, and no shard gets all fragments of the anchor.
+
 The three uses of the grouped texts share one shuffle. A hot passage costs at
 most one fragment of each kind from each group, however many copies there are.
 """
@@ -31,6 +35,8 @@ from padron.llm.textblocks import TextBlock, text_blocks
 
 GROUP_BYTES = 8 << 20
 SHARD_BYTES = 16 << 20
+#: Anchors with more fragments than this are resolved window by window.
+FRAGMENTS_PER_ANCHOR = 1000
 
 
 @dataclass
@@ -62,7 +68,9 @@ class Found:
 class Search:
     """What distinguishes searches for bytes and for words."""
 
+    length: int                                               # units of a window
     fragments: Callable[[TextBlock], Fragments]
+    windows: Callable[[TextBlock], tuple[np.ndarray, np.ndarray, np.ndarray]]  # row, start and hash of each window
     read: Callable[[bytes], Callable[[int, int], bytes]]    # from a text to its units from start to end
     within_row: bool                                          # whether a repeat inside one document counts
     resolve: Callable[[list[Found]], Iterator[tuple[int, int, int]]]   # (fragment, start, end) to remove
@@ -108,6 +116,24 @@ def cut_group(table: pa.Table, search: Search) -> tuple[pa.Table, Fragments, np.
     return table, all_, send, ~send
 
 
+def covered(row: np.ndarray, start: np.ndarray, length: int) -> bytes:
+    """The ranges (row, start, end) that some windows cover, packed."""
+    order = np.lexsort((start, row))
+    row, start = row[order], start[order]
+    new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (start[1:] > start[:-1] + length)]))
+    last = np.append(new[1:], len(row)) - 1
+    return zstandard.compress(np.stack([row[new], start[new], start[last] + length]).astype(np.int64).tobytes(), 3)
+
+
+def later_windows(keys: np.ndarray, doc: np.ndarray, row: np.ndarray, start: np.ndarray, within_row: bool) -> np.ndarray:
+    """Which windows have an equal one in an earlier place or, unless `within_row`, in an earlier document."""
+    order = np.lexsort((start, row, doc, keys))
+    new = np.concatenate([[True], keys[order[1:]] != keys[order[:-1]]])
+    later = np.zeros(len(keys), bool)
+    later[order] = ~new if within_row else doc[order] != doc[order[np.flatnonzero(new)]][np.cumsum(new) - 1]
+    return later
+
+
 def find_repeats(documents: DataFrame, search: Search, columns: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id and the `columns` that `search.finish` returns."""
     rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -127,27 +153,46 @@ def find_repeats(documents: DataFrame, search: Search, columns: str, key: str =
         group = table["group"][0].as_py()
         _, parts, send, _ = cut_group(table, search)
         keys, counts = np.unique(parts.key[send], return_counts=True)
-        sent = [(k, keys[which].tobytes(), np.packbits(counts[which] > 1).tobytes()) for k, which in split(keys, shards)]
+        sent = [(k, keys[which].tobytes(), zstandard.compress(counts[which].astype(np.int32).tobytes(), 3)) for k, which in split(keys, shards)]
         return pa.table({"shard": pa.array([k for k, _, _ in sent], pa.int32()),
                          "group": pa.array([group] * len(sent), pa.int32()),
                          "keys": pa.array([b for _, b, _ in sent], pa.binary()),
-                         "many": pa.array([m for _, _, m in sent], pa.binary())})
+                         "counts": pa.array([c for _, _, c in sent], pa.binary())})
 
     def repeated_keys(table: pa.Table) -> pa.Table:
         sent = [np.frombuffer(b, np.uint64) for b in table["keys"].to_pylist()]
-        many = [np.unpackbits(np.frombuffer(m, np.uint8), count=len(k)) for m, k in zip(table["many"].to_pylist(), sent)]
+        counts = [np.frombuffer(zstandard.decompress(c), np.int32) for c in table["counts"].to_pylist()]
         keys, place = np.unique(np.concatenate(sent), return_inverse=True)
-        repeated = np.bincount(place, 1 + np.concatenate(many), len(keys)) > 1
+        total = np.bincount(place, np.concatenate(counts), len(keys))
         ends = np.cumsum([len(k) for k in sent])
-        back = [k[repeated[place[end - len(k):end]]].tobytes() for k, end in zip(sent, ends)]
-        return pa.table({"group": table["group"], "keys": pa.array(back, pa.binary())})
+        found = [(k, total[place[end - len(k):end]]) for k, end in zip(sent, ends)]
+        few = [k[(n > 1) & (n <= FRAGMENTS_PER_ANCHOR)].tobytes() for k, n in found]
+        many = [k[n > FRAGMENTS_PER_ANCHOR].tobytes() for k, n in found]
+        return pa.table({"group": table["group"], "few": pa.array(few, pa.binary()), "many": pa.array(many, pa.binary())})
+
+    def send_windows(parts: Fragments, texts: list[bytes], ids: np.ndarray) -> Iterator[tuple[int, str, int, bytes]]:
+        """Windows of some fragments. Those that the group has in an earlier place are settled already."""
+        found, base = [], 0
+        for block in text_blocks(iter([pa.record_batch([pa.array(texts, pa.large_binary())], ["text"])]), "text"):
+            number, start, keys = search.windows(block)
+            number = number + base
+            found.append((keys, parts.row[number], parts.start[number] + start))
+            base += block.rows.num_rows
+        keys, row, start = (np.concatenate(c) for c in zip(*found))
+        later = later_windows(keys, ids[row], row, start, search.within_row)
+        if later.any():
+            yield int(row[0]) % shards, "settled", int(later.sum()), covered(row[later], start[later], search.length)
+        keys, row, start = keys[~later], row[~later], start[~later]
+        for k, which in split(keys, shards):
+            numbers = np.stack([keys[which].view(np.int64), ids[row[which]], row[which], start[which]])
+            yield k, "windows", len(which), zstandard.compress(numbers.tobytes(), 3)
 
     def send_fragments(table: pa.Table, answers: pa.Table) -> pa.Table:
         out = []
         if table.num_rows and answers.num_rows:
             table, parts, send, _ = cut_group(table, search)
-            repeated = np.frombuffer(b"".join(answers["keys"].to_pylist()), np.uint64)
-            parts = parts[send & np.isin(parts.key, repeated)]
+            few, many = (np.frombuffer(b"".join(answers[c].to_pylist()), np.uint64) for c in ("few", "many"))
+            parts = parts[send & np.isin(parts.key, np.concatenate([few, many]))]
             ids, read, last = table["doc_id"].to_numpy(), None, -1
             texts = []
             for row, start, end in zip(parts.row.tolist(), parts.start.tolist(), parts.end.tolist()):
@@ -155,21 +200,33 @@ def find_repeats(documents: DataFrame, search: Search, columns: str, key: str =
                     read, last = search.read(table["text"][row].as_py().encode()), row
                 texts.append(read(start, end))
             sizes = np.array([len(t) for t in texts], np.int64)
-            for k, which in split(parts.key, shards):
+            whole = np.isin(parts.key, many)
+            if whole.any():
+                out.extend(send_windows(parts[whole], [texts[w] for w in np.flatnonzero(whole)], ids))
+            rest = np.flatnonzero(~whole)
+            for k, which in split(parts.key[rest], shards):
+                which = rest[which]
                 numbers = np.stack([parts.key[which].view(np.int64), ids[parts.row[which]], parts.row[which],
                                     parts.start[which], parts.anchor[which] - parts.start[which], sizes[which]])
                 packed = zstandard.compress(numbers.tobytes() + b"".join([texts[w] for w in which]), 3)
-                out.append((k, len(which), packed))
+                out.append((k, "fragments", len(which), packed))
         group = table["group"][0].as_py() if table.num_rows else None
-        return pa.table({"shard": pa.array([k for k, _, _ in out], pa.int32()),
+        return pa.table({"shard": pa.array([k for k, _, _, _ in out], pa.int32()),
                          "group": pa.array([group] * len(out), pa.int32()),
-                         "n": pa.array([n for _, n, _ in out], pa.int32()),
-                         "packed": pa.array([p for _, _, p in out], pa.binary())})
+                         "kind": pa.array([t for _, t, _, _ in out], pa.string()),
+                         "n": pa.array([n for _, _, n, _ in out], pa.int32()),
+                         "packed": pa.array([p for _, _, _, p in out], pa.binary())})
 
     def resolve_shard(table: pa.Table) -> pa.Table:
-        found, places = [], []
-        for group, n, packed in zip(*(table[c].to_pylist() for c in ("group", "n", "packed"))):
+        found, places, windows, answers = [], [], [], []
+        for group, kind, n, packed in zip(*(table[c].to_pylist() for c in ("group", "kind", "n", "packed"))):
+            if kind == "settled":
+                answers.append((group, packed))
+                continue
             data = zstandard.decompress(packed)
+            if kind == "windows":
+                windows.append(np.concatenate([np.frombuffer(data, np.int64).reshape(4, n), np.full((1, n), group)]))
+                continue
             at = 48 * n
             for key_, doc, row, start, anchor, size in np.frombuffer(data[:at], np.int64).reshape(6, n).T.tolist():
                 found.append(Found(key_, (doc, row, start), anchor, data[at:at + size]))
@@ -179,8 +236,15 @@ def find_repeats(documents: DataFrame, search: Search, columns: str, key: str =
         for number, start, end in search.resolve(found):
             group, row, base = places[number]
             removed.setdefault(group, []).append((row, base + start, base + end))
-        return pa.table({"group": pa.array(list(removed), pa.int32()), "spans": pa.array(
-            [zstandard.compress(np.array(spans, np.int64).T.tobytes(), 3) for spans in removed.values()], pa.binary())})
+        answers += [(group, zstandard.compress(np.array(spans, np.int64).T.tobytes(), 3)) for group, spans in removed.items()]
+        if windows:
+            keys, doc, row, start, group = np.concatenate(windows, axis=1)
+            later = later_windows(keys, doc, row, start, search.within_row)
+            for g in np.unique(group[later]):
+                own = later & (group == g)
+                answers.append((int(g), covered(row[own], start[own], search.length)))
+        return pa.table({"group": pa.array([g for g, _ in answers], pa.int32()),
+                         "spans": pa.array([spans for _, spans in answers], pa.binary())})
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
@@ -195,10 +259,10 @@ def find_repeats(documents: DataFrame, search: Search, columns: str, key: str =
         return pa.table({"doc_id": table["doc_id"], **{name: pa.array(c) for name, c in zip(names, zip(*results))}})
 
     by_group = rows.groupBy("group")
-    keys = by_group.applyInArrow(send_keys, "shard int, group int, keys binary, many binary")
-    repeated = keys.groupBy("shard").applyInArrow(repeated_keys, "group int, keys binary")
+    keys = by_group.applyInArrow(send_keys, "shard int, group int, keys binary, counts binary")
+    repeated = keys.groupBy("shard").applyInArrow(repeated_keys, "group int, few binary, many binary")
     fragments = by_group.cogroup(repeated.groupBy("group")).applyInArrow(
-        send_fragments, "shard int, group int, n int, packed binary")
+        send_fragments, "shard int, group int, kind string, n int, packed binary")
     spans = fragments.groupBy("shard").applyInArrow(resolve_shard, "group int, spans binary")
     return by_group.cogroup(spans.groupBy("group")).applyInArrow(finish, f"doc_id bigint, {columns}")
 

@@ -38,6 +38,13 @@ def byte_fragments(block: TextBlock) -> Fragments:
                      first - base, anchor - base, last + LENGTH - base)
 
 
+def byte_windows(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    row = np.repeat(np.arange(block.rows.num_rows), np.diff(block.offsets))
+    starts = np.flatnonzero(np.arange(len(row)) + LENGTH <= block.offsets[1:][row])
+    row = row[starts]
+    return row, starts - block.offsets[row], range_hashes(running_sums(block.data), starts, starts + LENGTH)
+
+
 def maximal_repeats(suffixes: list[bytes], before: list[int], least: int) -> Iterator[tuple[int, int, int]]:
     """(length, low, high): suffixes low to high - 1 of a suffix array begin with the same string of
     `length` >= `least` bytes, which can be extended neither to the right nor to the left.
@@ -106,8 +113,8 @@ def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str =
     A byte goes if it lies in a string of 100 bytes that also starts earlier: in a document of smaller
     id or further ahead in the same one. Texts are judged as they came. Null is an empty text.
     """
-    search = Search(byte_fragments, lambda value: lambda start, end: value[start:end], True, later_occurrences,
-                    remaining_bytes)
+    search = Search(LENGTH, byte_fragments, byte_windows, lambda value: lambda start, end: value[start:end], True,
+                    later_occurrences, remaining_bytes)
     return find_repeats(documents, search, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string", key, text)
 
 

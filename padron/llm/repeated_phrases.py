@@ -40,6 +40,14 @@ def word_fragments(block: TextBlock) -> Fragments:
                      first - base, anchor - base, last + LENGTH - base)
 
 
+def word_windows(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    words = find_words(block)
+    row = words.rows()
+    starts = np.flatnonzero(np.arange(len(row)) + LENGTH <= words.bounds[1:][row])
+    row = row[starts]
+    return row, starts - words.bounds[row], range_hashes(running_sums(word_hashes(block, words)), starts, starts + LENGTH)
+
+
 def read_words(text: bytes):
     words = text.split()
     return lambda start, end: b" ".join(words[start:end])
@@ -107,7 +115,7 @@ def remove_repeated_phrases(documents: DataFrame, key: str = "doc_id", text: str
     separates words, and texts are judged as they came. Null is a text without words. Rows with equal
     ids count as one document, so they never remove each other's words.
     """
-    search = Search(word_fragments, read_words, False, earlier_phrases, remaining_words)
+    search = Search(LENGTH, word_fragments, word_windows, read_words, False, earlier_phrases, remaining_words)
     return find_repeats(documents, search, "n_words bigint, n_removed bigint, kept_sha256 string", key, text)
 
 

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from padron.llm import repeated_bytes, repeated_phrases
 from padron.llm.repeated_bytes import maximal_repeats, remove_repeated_bytes
 from padron.llm.repeated_phrases import remove_repeated_phrases
 
@@ -67,6 +68,24 @@ def test_phrases_match_the_definition(texts, rows):
     assert found == expected_words(rows)
 
 
+@pytest.mark.parametrize("module, resolve, remove, expected", [
+    (repeated_bytes, "later_occurrences", remove_repeated_bytes, expected_bytes),
+    (repeated_phrases, "earlier_phrases", remove_repeated_phrases, expected_words)])
+def test_common_line_with_many_surroundings(texts, passages, monkeypatch, module, resolve, remove, expected):
+    """No task gets all fragments around a line that most texts share; some share more than the line."""
+    line, usual = passages(0, 40, "common"), getattr(module, resolve)
+
+    def watched(fragments):
+        keys = [f.key for f in fragments]
+        assert max(map(keys.count, set(keys)), default=0) <= 1000
+        return usual(fragments)
+
+    monkeypatch.setattr(module, resolve, watched)
+    rows = [(k, f"{passages(90 * k, 30)} {line} {passages(90 * (k % 1400) + 30, 30)}") for k in range(1500)]
+    rows += [(2000, f"{rows[7][1]} {rows[7][1]}"), (2001, rows[9][1])]
+    assert {r[0]: tuple(r[1:]) for r in remove(texts(rows)).collect()} == expected(rows)
+
+
 def test_empty_tables(texts):
     assert remove_repeated_bytes(texts([])).collect() == []
     assert remove_repeated_phrases(texts([])).collect() == []
