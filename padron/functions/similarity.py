@@ -1,20 +1,57 @@
-"""Levenshtein similarity of two name keys, 1 - distance / longer length."""
+"""Similarity of two name keys: Levenshtein (1 - distance / longer length) or
+indel (twice the longest common subsequence / sum of the lengths)."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, functions as F
 
 from padron.functions.text import _col
 
 
-def name_similarity(a, b) -> Column:
-    """Similarity of two keys in [0, 1]: both empty gives 1, one empty 0,
-    otherwise 1 - levenshtein / max(length). Unrounded double."""
+def common_subsequence(a, b) -> Column:
+    """Length of the longest common subsequence of two texts that are not empty."""
+    a, b = _col(a), _col(b)
+
+    def next_row(row: Column, i: Column) -> Column:
+        letter = a.substr(i, F.lit(1))
+        return F.aggregate(F.sequence(F.lit(1), F.length(b)), F.array(F.lit(0)), lambda new, j: F.concat(new, F.array(
+            F.when(b.substr(j, F.lit(1)) == letter, F.get(row, j - 1) + 1)
+            .otherwise(F.greatest(F.get(row, j), F.element_at(new, -1))))))
+    start = F.array_repeat(F.lit(0), F.length(b) + 1)
+    return F.element_at(F.aggregate(F.sequence(F.lit(1), F.length(a)), start, next_row), -1)
+
+
+def name_similarity(a, b, metric: str = "levenshtein") -> Column:
+    """Similarity of two keys in [0, 1]: both empty gives 1, one empty 0. `levenshtein` is
+    1 - distance / max(length), unrounded; `indel` is rounded half-up to 3 places."""
+    if metric not in ("levenshtein", "indel"):
+        raise ValueError(f"unknown metric {metric}")
     a, b = _col(a), _col(b)
     m, n = F.length(a), F.length(b)
-    return (F.when((m == 0) & (n == 0), F.lit(1.0))
-            .when((m == 0) | (n == 0), F.lit(0.0))
-            .otherwise(F.lit(1.0) - F.levenshtein(a, b) / F.greatest(m, n)))
+    if metric == "indel":
+        score = F.round((2 * common_subsequence(a, b)).cast("decimal(10,0)") / (m + n).cast("decimal(10,0)"), 3).cast("double")
+    else:
+        score = F.lit(1.0) - F.levenshtein(a, b) / F.greatest(m, n)
+    return F.when((m == 0) & (n == 0), F.lit(1.0)).when((m == 0) | (n == 0), F.lit(0.0)).otherwise(score)
+
+
+def letter_signature(c) -> Column:
+    """Which letters a key has once and which twice or more, and which digits, as the bits of a number.
+
+    An edit changes the count of at most one character down and of one up, so it clears at most one
+    bit and sets at most one."""
+    c = _col(c)
+    letters, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    times = lambda x: F.length(c) - F.length(F.replace(c, F.lit(x), F.lit("")))
+    bits = [times(x) >= k for k in (1, 2) for x in letters] + [c.contains(x) for x in digits]
+    return reduce(lambda x, y: x + y, (F.when(bit, F.lit(1 << k)).otherwise(F.lit(0)).cast("bigint") for k, bit in enumerate(bits)))
+
+
+def within_edits(a: Column, b: Column, edits: Column) -> Column:
+    """False if two signatures show that more than `edits` edits lie between their keys."""
+    return (F.bit_count(a.bitwiseAND(F.bitwise_not(b))) <= edits) & (F.bit_count(b.bitwiseAND(F.bitwise_not(a))) <= edits)
 
 
 def round_half_up(x, places: int = 3) -> Column:

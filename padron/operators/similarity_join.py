@@ -14,7 +14,11 @@ and Feng, PVLDB 2011):
 * Every key is indexed by (n, i, segment); every key probes, for each
   partner length n >= m with n - tau(n) <= m, the substrings at those
   offsets. The equi-join of probes and index on (n, i, text) yields every
-  passing pair, nothing is lost; Spark's native levenshtein verifies.
+  passing pair, nothing is lost.
+* Most of these pairs differ too much all the same. Each key carries a
+  signature of its letter counts, and an edit changes at most one count
+  down and one up, so a comparison of bits rejects most pairs before
+  Spark's native levenshtein verifies the rest.
 
 Distinct keys are matched, and ids are joined back afterwards, so repeated
 names cost nothing extra. Keys are grouped by length and segment number as
@@ -27,7 +31,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from padron.functions.similarity import name_similarity
+from padron.functions.similarity import letter_signature, name_similarity, within_edits
 
 _EPS = 1e-9
 
@@ -52,19 +56,19 @@ def _range(lo: Column, hi: Column) -> Column:
 
 
 def _index(keys: DataFrame, threshold: float) -> DataFrame:
-    """(key, n, i, text): the segments of every key."""
+    """(key, signature, n, i, text): the segments of every key."""
     n = F.length("key")
     tau = _tau(n, threshold)
 
     def seg(i):
         start, length = _segment(n, tau, i)
         return F.struct(i.alias("i"), F.col("key").substr(start + 1, length).alias("text"))
-    return keys.select("key", n.alias("n"), F.explode(F.transform(F.sequence(F.lit(1), tau + 1), seg)).alias("s")) \
-        .select("key", "n", "s.i", "s.text")
+    return keys.select("key", "signature", n.alias("n"), F.explode(F.transform(F.sequence(F.lit(1), tau + 1), seg)).alias("s")) \
+        .select("key", "signature", "n", "s.i", "s.text")
 
 
 def _probes(keys: DataFrame, threshold: float) -> DataFrame:
-    """(key, n, i, text): substrings a key must share with a segment of any
+    """(key, signature, n, i, text): substrings a key must share with a segment of any
     passing partner of length n >= its own length."""
     s = F.col("key")
     m = F.length(s)
@@ -85,14 +89,15 @@ def _probes(keys: DataFrame, threshold: float) -> DataFrame:
         return F.flatten(F.transform(F.sequence(F.lit(1), tau + 1), per_segment))
 
     probes = F.flatten(F.transform(lengths, per_length))
-    return keys.select("key", F.explode(probes).alias("p")).select("key", "p.n", "p.i", "p.text")
+    return keys.select("key", "signature", F.explode(probes).alias("p")).select("key", "signature", "p.n", "p.i", "p.text")
 
 
 def _candidates(probe_keys: DataFrame, index_keys: DataFrame, threshold: float) -> DataFrame:
-    """(skey, rkey): probe key s and indexed key r with len(s) <= len(r)."""
-    probes = _probes(probe_keys, threshold).withColumnRenamed("key", "skey")
-    index = _index(index_keys, threshold).withColumnRenamed("key", "rkey")
-    return probes.join(index, ["n", "i", "text"]).select("skey", "rkey")
+    """(skey, rkey): probe key s and indexed key r with len(s) <= len(r) whose letters don't differ too much."""
+    probes = _probes(probe_keys, threshold).withColumnsRenamed({"key": "skey", "signature": "ssign"})
+    index = _index(index_keys, threshold).withColumnsRenamed({"key": "rkey", "signature": "rsign"})
+    near = within_edits(F.col("ssign"), F.col("rsign"), _tau(F.col("n"), threshold))
+    return probes.join(index, ["n", "i", "text"]).where(near).select("skey", "rkey")
 
 
 def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
@@ -102,6 +107,11 @@ def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
     return scored.where(F.col("score") >= F.lit(threshold))
 
 
+def _signed(keys: DataFrame) -> DataFrame:
+    """Distinct keys that are not empty, with their signature."""
+    return keys.where(F.length("key") > 0).distinct().withColumn("signature", letter_signature("key"))
+
+
 def _check(threshold: float) -> None:
     if not (0.0 < threshold <= 1.0):
         raise ValueError("similarity_join needs a threshold in (0, 1]")
@@ -110,8 +120,7 @@ def _check(threshold: float) -> None:
 def key_pairs(left_keys: DataFrame, right_keys: DataFrame, threshold: float) -> DataFrame:
     """(lkey, rkey, score) for distinct non-empty keys of two sides."""
     _check(threshold)
-    lk = left_keys.where(F.length("key") > 0).distinct()
-    rk = right_keys.where(F.length("key") > 0).distinct()
+    lk, rk = _signed(left_keys), _signed(right_keys)
     forward = _candidates(lk, rk, threshold).select(F.col("skey").alias("lkey"), F.col("rkey"))
     backward = _candidates(rk, lk, threshold).select(F.col("rkey").alias("lkey"), F.col("skey").alias("rkey"))
     return _verified(forward, threshold).unionByName(_verified(backward, threshold)).distinct()
@@ -121,7 +130,7 @@ def similar_key_pairs(keys: DataFrame, threshold: float, key_col: str = "key") -
     """(lkey, rkey, score) for distinct non-empty keys lkey < rkey whose
     similarity reaches the threshold."""
     _check(threshold)
-    k = keys.select(F.col(key_col).alias("key")).where(F.length("key") > 0).distinct()
+    k = _signed(keys.select(F.col(key_col).alias("key")))
     c = _candidates(k, k, threshold).where(F.col("skey") != F.col("rkey"))
     pairs = c.select(F.least("skey", "rkey").alias("lkey"), F.greatest("skey", "rkey").alias("rkey"))
     return _verified(pairs, threshold).distinct()

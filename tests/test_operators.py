@@ -1,9 +1,11 @@
 """Operators against brute force on small generated inputs with odd rows."""
 
 import random
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from padron.functions.similarity import name_similarity
 from padron.operators import connected_components, keyword_containment, similarity_join
 from padron.operators.similarity_join import self_similarity_join
 
@@ -85,3 +87,28 @@ def test_connected_components_long_chain(spark):
     df = spark.createDataFrame(chain, "src string, dst string")
     got = {(r.component, r.size) for r in connected_components(df).collect()}
     assert got == {("n000", 41)}
+
+
+def longest_common_subsequence(a, b):
+    row = [0] * (len(b) + 1)
+    for x in a:
+        new = [0]
+        for j, y in enumerate(b):
+            new.append(row[j] + 1 if x == y else max(row[j + 1], new[-1]))
+        row = new
+    return row[-1]
+
+
+def test_indel_similarity_equals_plain_python(spark):
+    rng = random.Random(3)
+    names = ["", "panaderia"] + ["".join(rng.choices("abcñ ", k=rng.randrange(1, 12))) for _ in range(60)]
+    pairs = [("panaderia", "panaderiacl"), ("", "")] + [(a, rng.choice(names)) for a in names]
+
+    def plain(a, b):
+        if not a or not b:
+            return float(a == b)
+        share = Decimal(2 * longest_common_subsequence(a, b)) / (len(a) + len(b))
+        return float(share.quantize(Decimal("0.001"), ROUND_HALF_UP))
+
+    rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", name_similarity("a", "b", "indel").alias("score")).collect()
+    assert [r.score for r in rows] == [plain(r.a, r.b) for r in rows] and rows[0].score == 0.9
