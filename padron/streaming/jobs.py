@@ -22,6 +22,7 @@ from padron.plans.history import order_listing_items
 from padron.plans.orders import archive_orders, archive_period
 from padron.schemas import (DIRECTORY_SCHEMA, ORDER_DETAIL_JSON, ORDER_LISTING_JSON, ORDER_SCHEMA, TENDER_LISTING_JSON,
                             conform)
+from padron.sources.buckets import BucketedTable
 from padron.sources.responses import listing_items, parsed_responses
 from padron.streaming.store import VersionedTable, file_stream, run_available, schema_ddl
 
@@ -169,62 +170,47 @@ def run_history_stream(spark: SparkSession, source: str, stored_orders: DataFram
 
 # -------------------------------------------------------- contact enrichment
 
-_LISTING = "rut string, code string, lid long"
-_DETAIL = "code string, did long, mail string, phone string, contact string, trade string"
-
-
 def run_contact_stream(spark: SparkSession, source: str, companies: DataFrame, state: str, checkpoint: str,
                        responses_schema: str) -> DataFrame:
-    """Fill blank contacts as listing/detail pairs complete; a pair
-    completes at the larger request id of its listing and detail, and each
-    field takes the first value in completion order, never overwriting."""
-    # Listings and details only grow, so each batch appends its own rows
-    # rather than rewriting the whole set; the directory is a snapshot.
-    listings = VersionedTable(spark, f"{state}/listings", _LISTING)
-    details = VersionedTable(spark, f"{state}/details", _DETAIL)
-    directory = VersionedTable(spark, f"{state}/directory", _ddl(DIRECTORY_SCHEMA), keep_latest=True)
-    base = conform(companies, DIRECTORY_SCHEMA)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        nz = lambda c: F.when(c != "", c)
-        ln = parsed_responses(batch, "oc_listing", ORDER_LISTING_JSON) \
-            .where(F.coalesce(F.col("doc.Cantidad"), F.lit(0)) != 0) \
-            .select(rut_lookup("request_key").alias("rut"),
-                    F.try_element_at("doc.Listado", F.lit(1))["Codigo"].alias("code"),
-                    F.col("request_id").alias("lid")).where(F.col("rut").isNotNull() & F.col("code").isNotNull())
-        dn = parsed_responses(batch, "oc_detail", ORDER_DETAIL_JSON).select(
-            F.col("request_key").alias("code"), F.col("request_id").alias("did"),
-            F.try_element_at("doc.Listado", F.lit(1))["Proveedor"].alias("p")).select(
-            "code", "did", nz(F.col("p.MailContacto")).alias("mail"), nz(F.col("p.FonoContacto")).alias("phone"),
-            nz(F.col("p.NombreContacto")).alias("contact"), nz(F.col("p.NombreProveedor")).alias("trade"))
-        lp, dp = listings.read_all(before=batch_id), details.read_all(before=batch_id)
-        d_all = dn if dp is None else dp.unionByName(dn)
-        pairs = ln.join(d_all, "code")
-        if lp is not None:
-            pairs = pairs.unionByName(lp.join(dn, "code"))
+    """Fill blank contacts as pairs of an order listing and the order's detail
+    complete; each field takes the first value in completion order, never
+    overwriting.
+
+    The pairs come from a join of two streams, whose state store keeps each
+    side by order code and gives every pair once. A batch reads and writes only
+    those parts of the directory that hold its suppliers."""
+    nz = lambda c: F.when(c != "", c)
+    arriving = lambda: file_stream(spark, source, responses_schema)
+    listings = parsed_responses(arriving(), "oc_listing", ORDER_LISTING_JSON) \
+        .where(F.coalesce(F.col("doc.Cantidad"), F.lit(0)) != 0) \
+        .select(rut_lookup("request_key").alias("rut"), F.try_element_at("doc.Listado", F.lit(1))["Codigo"].alias("code"),
+                F.col("request_id").alias("lid")).where(F.col("rut").isNotNull() & F.col("code").isNotNull())
+    details = parsed_responses(arriving(), "oc_detail", ORDER_DETAIL_JSON).select(
+        F.col("request_key").alias("code"), F.col("request_id").alias("did"),
+        F.try_element_at("doc.Listado", F.lit(1))["Proveedor"].alias("p")).select(
+        "code", "did", nz(F.col("p.MailContacto")).alias("mail"), nz(F.col("p.FonoContacto")).alias("phone"),
+        nz(F.col("p.NombreContacto")).alias("contact"), nz(F.col("p.NombreProveedor")).alias("trade")) \
+        .where(F.col("mail").isNotNull() | F.col("trade").isNotNull())
+    directory = BucketedTable(spark, f"{state}/directory", _ddl(DIRECTORY_SCHEMA), "rut")
+    directory.start(conform(companies, DIRECTORY_SCHEMA))
+
+    def apply(pairs: DataFrame, batch_id: int) -> None:
         # The domain is its own field: the first non-null email domain, so a
         # webmail address in an early pair does not block a later company one.
-        pairs = pairs.where(F.col("mail").isNotNull() | F.col("trade").isNotNull()) \
-            .withColumn("done", F.struct(F.greatest("lid", "did").alias("c"), "lid", "did")) \
-            .withColumn("dom", email_domain("mail"))
+        pairs = pairs.withColumn("dom", email_domain("mail")) \
+            .withColumn("done", F.struct(F.greatest("lid", "did").alias("c"), "lid", "did"))
         first = lambda c: F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("done"))).alias("u_" + c)
-        upd = pairs.groupBy("rut").agg(first("mail"), first("phone"), first("contact"), first("trade"), first("dom"))
-        prev_dir = directory.read(before=batch_id)
-        cur = base if prev_dir is None else prev_dir
-        nxt = update_directory(cur, upd, {
+        found = pairs.groupBy("rut").agg(*map(first, ("mail", "phone", "contact", "trade", "dom"))).checkpoint()
+        directory.merge(found, lambda rows: update_directory(rows, found, {
             "email_contacto": fill("email_contacto", "u_mail"),
             "nombre_fantasia": fill("nombre_fantasia", "u_trade"),
             "telefono": fill("telefono", "u_phone"),
             "representante_legal": fill("representante_legal", "u_contact"),
             "dominio_web": fill("dominio_web", "u_dom"),
-            "enriquecido_por": F.lit("MERCADOPUBLICO_API")})
-        directory.write(nxt, batch_id)
-        listings.write(ln, batch_id)
-        details.write(dn, batch_id)
+            "enriquecido_por": F.lit("MERCADOPUBLICO_API")}), batch_id)
 
-    run_available(file_stream(spark, source, responses_schema), apply, checkpoint)
-    final = directory.read()
-    return base if final is None else final
+    run_available(listings.join(details, "code"), apply, checkpoint)
+    return directory.read()
 
 
 # ------------------------------------------------------------ domain feed
@@ -241,47 +227,41 @@ def run_domain_feed_stream(spark: SparkSession, source: str, companies: DataFram
     giving each company its match from the earliest file that has one; a
     micro-batch may therefore carry many files. Returns (rut, domain,
     confidence, feed_file); a company keeps the first domain it gets."""
-    seen = VersionedTable(spark, f"{state}/seen", "domain string, arrived_at timestamp_ntz, feed_file string",
-                          keep_latest=True)
-    assigned = VersionedTable(spark, f"{state}/assigned",
-                              "rut string, domain string, confidence decimal(4,3), feed_file string", keep_latest=True)
-    directory = VersionedTable(spark, f"{state}/directory", _ddl(DIRECTORY_SCHEMA), keep_latest=True)
-    base = conform(companies, DIRECTORY_SCHEMA)
+    seen = BucketedTable(spark, f"{state}/seen", "domain string, arrived_at timestamp_ntz, feed_file string", "domain")
+    assigned = VersionedTable(spark, f"{state}/assigned", "rut string, domain string, confidence decimal(4,3), feed_file string")
+    directory = BucketedTable(spark, f"{state}/directory", _ddl(DIRECTORY_SCHEMA), "rut")
+    directory.start(conform(companies, DIRECTORY_SCHEMA))
     window = F.expr(f"INTERVAL {window_days} DAYS")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         doms = batch.select(F.lower(strip("nombre_dominio")).alias("domain"),
                             "arrived_at", "feed_file").where(F.col("domain").isNotNull() & (F.col("domain") != "")) \
-            .distinct()
-        prev_seen = seen.read(before=batch_id)
-        history = doms if prev_seen is None else prev_seen.unionByName(doms)
+            .distinct().checkpoint()
+        history = seen.read(before=batch_id).unionByName(doms)
         h = history.select("domain", F.col("arrived_at").alias("a2"), F.col("feed_file").alias("f2"))
         earlier = doms.join(h, "domain").where(
             (F.struct("a2", "f2") < F.struct("arrived_at", "feed_file")) & (F.col("a2") >= F.col("arrived_at") - window))
         new = doms.join(earlier.select("domain", "arrived_at", "feed_file").distinct(),
                         ["domain", "arrived_at", "feed_file"], "left_anti") \
             .withColumn("base", F.regexp_replace("domain", r"\.cl$", ""))
-        cur = directory.read(before=batch_id)
-        cur = base if cur is None else cur
-        per_file = feed_matches(cur, new, group=["arrived_at", "feed_file"])
+        per_file = feed_matches(directory.read(before=batch_id), new, group=["arrived_at", "feed_file"])
         first = per_file.groupBy("rut").agg(F.min_by(F.struct("domain", "score", "feed_file"),
                                                      F.struct("arrived_at", "feed_file")).alias("m")) \
             .select("rut", F.col("m.domain").alias("domain"),
                     F.round("m.score", 3).cast("decimal(4,3)").alias("confidence"), F.col("m.feed_file").alias("feed_file"))
         first = first.checkpoint()
-        directory.write(assign_domains(cur, first, "NIC_CHILE", as_of, tag_source=True), batch_id)
-        prev_as = assigned.read(before=batch_id)
-        assigned.write(first if prev_as is None else prev_as.unionByName(first), batch_id)
-        latest = history.groupBy("domain").agg(F.max_by(F.struct("arrived_at", "feed_file"),
-                                                        F.struct("arrived_at", "feed_file")).alias("x"))
+        directory.merge(first, lambda rows: assign_domains(rows, first, "NIC_CHILE", as_of, tag_source=True), batch_id)
+        assigned.write(first, batch_id)
         horizon = doms.agg(F.max("arrived_at")).first()[0]
-        kept = latest.select("domain", "x.arrived_at", "x.feed_file")
-        if horizon is not None:
-            kept = kept.where(F.col("arrived_at") >= F.lit(horizon).cast("timestamp_ntz") - window)
-        seen.write(kept, batch_id)
+
+        def remember(earlier: DataFrame) -> DataFrame:
+            latest = earlier.unionByName(doms).groupBy("domain").agg(F.max(F.struct("arrived_at", "feed_file")).alias("x"))
+            return latest.select("domain", "x.*").where(F.col("arrived_at") >= F.lit(horizon).cast("timestamp_ntz") - window)
+
+        seen.merge(doms, remember, batch_id)
 
     run_available(file_stream(spark, source, feed_schema, files_per_batch), apply, checkpoint)
-    final = assigned.read()
+    final = assigned.read_all()
     return final if final is not None else spark.createDataFrame(
         [], "rut string, domain string, confidence decimal(4,3), feed_file string")
 

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from padron.functions.domains import WEBMAIL_DOMAINS
 from padron.plans.orders import load_order_archives
 from padron.plans.common import Tables
+from padron.schemas import DIRECTORY_SCHEMA
+from padron.sources.buckets import BucketedTable
 from padron.streaming import jobs
 from padron.streaming.store import VersionedTable, schema_ddl
+from tests.helpers import directory
 
 
 def land(df, unit, order, root, start=0):
@@ -229,3 +232,30 @@ def test_contact_stream_matches_pairwise_fill_for_any_batching(spark, sf001):
     land(responses.where(F.col("request_id") > 8), chunk, [chunk], f"{root}/landing", 10)
     assert rows(jobs.run_contact_stream(*args).select(*fields)) == expected
     assert rows(jobs.run_contact_stream(*args).select(*fields)) == expected
+
+
+def test_feed_domains_are_matched_once_within_the_window(spark, sf001):
+    """Companies and lists made up for the test; the expected matches are worked out by hand."""
+    names = ["Panaderia Aurora", "Ferreteria Bosquehermoso", "Libreria Cometa", "Cerrajeria Duende"]
+    companies = directory(spark, [{"rut": f"{k}-0", "nombre_fantasia": n, "razon_social": n, "score_completitud": 90}
+                                  for k, n in enumerate(names)])
+    lists = [   # day of arrival, file, domains
+        (0, "a.csv", ["panaderiaaurora.cl", "unrelated.cl"]),
+        (1, "b.csv", [" PANADERIAAURORA.cl", "ferreteriabosquehermos.cl"]),        # named before; one letter is missing
+        (20, "c.csv", ["ferreteriabosquehermoso.cl", "libreriacometa.cl"]),        # better, but the company has one
+        (60, "d.csv", ["libreriacometa.cl", "unrelated.cl"]),
+    ]
+    ddl = "feed_file string, period string, arrived_at timestamp_ntz, line_no long, nombre_dominio string, fecha_inscripcion string"
+    root = tempfile.mkdtemp(prefix="stream-feed-window-")
+    for day, name, found in lists:
+        at = dt.datetime(2024, 1, 1) + dt.timedelta(days=day)
+        spark.createDataFrame([(name, "dia", at, k, d, None) for k, d in enumerate(found)], ddl).coalesce(1) \
+            .write.parquet(f"{root}/landing/{name}")
+    out = jobs.run_domain_feed_stream(spark, f"{root}/landing/*", companies, f"{root}/state", f"{root}/ckpt", ddl, files_per_batch=1)
+    assert {(r.rut, r.domain, r.feed_file) for r in out.collect()} == {
+        ("0-0", "panaderiaaurora.cl", "a.csv"), ("1-0", "ferreteriabosquehermos.cl", "b.csv"), ("2-0", "libreriacometa.cl", "c.csv")}
+    kept = BucketedTable(spark, f"{root}/state/directory", ", ".join(f"{c} {t}" for c, t in DIRECTORY_SCHEMA), "rut").read()
+    assert {(r.rut, r.dominio_web, r.score_completitud) for r in kept.collect()} == {
+        ("0-0", "panaderiaaurora.cl", 100), ("1-0", "ferreteriabosquehermos.cl", 100), ("2-0", "libreriacometa.cl", 100), ("3-0", None, 90)}
+    domains = BucketedTable(spark, f"{root}/state/seen", "domain string, arrived_at timestamp_ntz, feed_file string", "domain").read()
+    assert ("unrelated.cl", "d.csv") in {(r.domain, r.feed_file) for r in domains.collect()}
