@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from padron.functions.text import strip
@@ -15,10 +16,20 @@ DEFAULT_AS_OF = dt.datetime(2025, 1, 15, 0, 0, 0)
 
 
 class Tables:
-    """Lazy access to the tables of one data folder."""
+    """Lazy access to the tables of one data folder. `replaced` stand for tables of the same names."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **replaced: DataFrame):
         self.spark, self.folder = spark, folder
+        self.__dict__.update(replaced)
+
+    def stored(self, name: str) -> DataFrame | None:
+        """A table that an earlier load may have written, or None."""
+        try:
+            return getattr(self, name)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

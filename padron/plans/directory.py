@@ -149,7 +149,7 @@ def fulltext_scores(companies: DataFrame, term: str) -> DataFrame:
     return scored.groupBy("rut", "razon_social").agg(F.sum("s").alias("score"))
 
 
-def _ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
+def ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """First k rows by a total order, with rank 1..k; the sort is a
     top-k, and numbering runs on the k kept rows only."""
     top = df.orderBy(*order).limit(k)
@@ -159,7 +159,7 @@ def _ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
 def search_fulltext(spark: SparkSession, folder: str, term: str = "constructora servicios", k: int = 500) -> DataFrame:
     """Companies ranked by how well their legal name matches the term's words."""
     scores = fulltext_scores(Tables(spark, folder).companies, term)
-    return _ranked(scores, [F.col("score").desc(), F.col("rut").asc()], k).select(
+    return ranked(scores, [F.col("score").desc(), F.col("rut").asc()], k).select(
         "rank", "rut", "razon_social", "score")
 
 
@@ -203,7 +203,7 @@ def search_composite(spark: SparkSession, folder: str, filters: list | None = No
                 .drop("_s")
             score = True
         order = [F.col("_score").desc(), F.col("rut").asc()]
-    return _ranked(base, order, limit).select("rank", "rut", "razon_social")
+    return ranked(base, order, limit).select("rank", "rut", "razon_social")
 
 
 def list_companies(spark: SparkSession, folder: str, limit: int = 500, provider_only: bool = False) -> DataFrame:
@@ -266,7 +266,7 @@ def contact_queue(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     c = Tables(spark, folder).companies
     e = F.col("email_contacto")
     c = c.where((F.col("status") == "ACTIVE") & (e.isNull() | (e == "")))
-    return _ranked(c, [F.col("last_seen_at").desc_nulls_last(), F.col("rut").asc()], k) \
+    return ranked(c, [F.col("last_seen_at").desc_nulls_last(), F.col("rut").asc()], k) \
         .select("rank", "rut", "last_seen_at")
 
 
@@ -285,7 +285,7 @@ def domain_queue(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     c = Tables(spark, folder).companies
     d = F.col("dominio_web")
     c = c.where((F.col("status") == "ACTIVE") & (d.isNull() | (d == "")))
-    return _ranked(c, [F.col("last_updated").asc_nulls_first(), F.col("rut").asc()], k) \
+    return ranked(c, [F.col("last_updated").asc_nulls_first(), F.col("rut").asc()], k) \
         .select("rank", "rut", "last_updated")
 
 
