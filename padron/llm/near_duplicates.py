@@ -280,10 +280,12 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
 
 def keep_one_of_each_group(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without those that have a similar one of smaller id in their group."""
+    """The documents without those that have a similar one of smaller id in their group.
+
+    Of rows with equal id and text one stays. Documents without id all stay, since none can stand for them."""
     groups = similar_groups(documents, key, text)
-    return documents.join(groups.where("doc_id = component_id").select(F.col("doc_id").alias(key)), key, "left_semi") \
-        .select(documents.columns)
+    named = documents.join(groups.where("doc_id = component_id").select(F.col("doc_id").alias(key)), key, "left_semi")
+    return named.dropDuplicates([key, text]).select(documents.columns).unionByName(documents.where(F.col(key).isNull()))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,8 @@ from padron.llm.textblocks import TextBlock, text_blocks
 
 GROUP_BYTES = 8 << 20
 SHARD_BYTES = 16 << 20
+#: Documents without an id take one from here on, by their text, so they come last.
+NO_ID = (1 << 63) - (1 << 41)
 #: Anchors with more fragments than this are resolved window by window.
 FRAGMENTS_PER_ANCHOR = 1000
 
@@ -135,8 +137,12 @@ def later_windows(keys: np.ndarray, doc: np.ndarray, row: np.ndarray, start: np.
 
 
 def find_repeats(documents: DataFrame, search: Search, columns: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: doc_id and the `columns` that `search.finish` returns."""
-    rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    """One row per document: doc_id and the `columns` that `search.finish` returns.
+
+    Documents without an id come after all others; those of them with equal texts count as one document."""
+    value = F.coalesce(F.col(text), F.lit(""))
+    without = F.lit(NO_ID) + F.pmod(F.xxhash64(value), F.lit(1 << 40))
+    rows = documents.select(F.coalesce(F.col(key).cast("long"), without).alias("doc_id"), value.alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups, shards = max(24, total // GROUP_BYTES), max(24, total // SHARD_BYTES)
     rows = rows.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int"))
@@ -264,7 +270,8 @@ def find_repeats(documents: DataFrame, search: Search, columns: str, key: str =
     fragments = by_group.cogroup(repeated.groupBy("group")).applyInArrow(
         send_fragments, "shard int, group int, kind string, n int, packed binary")
     spans = fragments.groupBy("shard").applyInArrow(resolve_shard, "group int, spans binary")
-    return by_group.cogroup(spans.groupBy("group")).applyInArrow(finish, f"doc_id bigint, {columns}")
+    found = by_group.cogroup(spans.groupBy("group")).applyInArrow(finish, f"doc_id bigint, {columns}")
+    return found.withColumn("doc_id", F.when(F.col("doc_id") < NO_ID, F.col("doc_id")))
 
 
 def merged_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -32,13 +32,14 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 RECORDS = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record. A revisit keeps the HTTP header, which tells the payload's length, without the payload."""
+    urn = f"{PAGE_URN}{page_id}" if page_id is not None else uuid.uuid4().urn
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to is not None else http + payload
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-             f"WARC-Record-ID: <{PAGE_URN}{page_id}>", f"WARC-Date: {date}",
-             f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=%~') if url else f'{PAGE_URN}{page_id}'}",
+             f"WARC-Record-ID: <{urn}>", f"WARC-Date: {date}",
+             f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=%~') if url else urn}",
              f"WARC-Payload-Digest: sha1:{digest}"]
     if refers_to is not None:
         lines += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: <{PAGE_URN}{refers_to}>"]
@@ -91,14 +92,16 @@ def write_pages(pages: DataFrame, folder: str, date: str, min_revisit_bytes: int
 
     Among pages of equal content of at least `min_revisit_bytes` the one with the largest page_id is
     stored and the others refer to it. Null html is an empty page; a page without url gets one made
-    of its id.
+    of its id. A page without id is stored itself, under a random record id, and rows that repeat an id
+    repeat its record id.
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
-    large = F.octet_length("html") >= min_revisit_bytes
-    repeated = rows.where(large).groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count(F.lit(1)).alias("n")) \
-        .where("n > 1").drop("n")
-    rows = rows.join(repeated, "digest", "left").select("page_id", "url", "html", "digest", "keeper")
+    # Only ids and digests meet by content, however many pages share it; the pages are dealt out by id.
+    large = rows.where(F.octet_length("html") >= min_revisit_bytes).select("page_id", "digest")
+    repeated = large.groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    revisits = large.distinct().join(repeated, "digest").where("page_id < keeper")
+    rows = rows.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "digest", "keeper")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size, names = [], 0, []
@@ -106,7 +109,7 @@ def write_pages(pages: DataFrame, folder: str, date: str, min_revisit_bytes: int
             columns = [block.rows.column(k).to_pylist() for k in (0, 1, 3, 4)]
             for row, (page_id, url, digest, keeper) in enumerate(zip(*columns)):
                 bare = base64.b32encode(bytes.fromhex(digest)).decode()
-                records.append(record(page_id, url, block.text(row), bare, keeper if keeper != page_id else None, date))
+                records.append(record(page_id, url, block.text(row), bare, keeper, date))
                 size += len(records[-1])
                 if size >= ARCHIVE_BYTES:
                     names.append(write_archive(folder, records))
@@ -119,8 +122,10 @@ def write_pages(pages: DataFrame, folder: str, date: str, min_revisit_bytes: int
 
 
 def read_pages(archives: DataFrame, folder: str) -> DataFrame:
-    """What the archives hold: one row per record."""
-    number = lambda value: int(value.strip("<>").removeprefix(PAGE_URN))
+    """What the archives hold: one row per record; page_id is null where the page had none."""
+    def number(value: str) -> int | None:
+        urn = value.strip("<>")
+        return int(urn.removeprefix(PAGE_URN)) if urn.startswith(PAGE_URN) else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)
@@ -137,7 +142,7 @@ def read_pages(archives: DataFrame, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                              [field.split()[0] for field in RECORDS.split(", ")])
 
-    return archives.repartition(F.col("name")).mapInArrow(run, RECORDS)
+    return archives.repartition(max(1, archives.count())).mapInArrow(run, RECORDS)      # an archive for each task
 
 
 def archived_pages(spark: SparkSession, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:

@@ -46,3 +46,20 @@ def test_archives_hold_all_pages(spark):
     for name in [r.name for r in archives.collect()]:
         with system.open_input_stream(f"{path}/{name}") as source:
             assert all(headers["WARC-Date"] == "2024-01-01T00:00:00Z" for headers, _ in web_archives.read_archive(source))
+
+
+def test_pages_without_id_and_repeated_rows(spark):
+    rows = [(None, "a", "same page"), (1, "b", "same page"), (2, "c", "same page"), (2, "c", "same page"), (None, None, None)]
+    pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id bigint, url string, html string, digest string")
+    folder = new_folder(spark, "archives")
+    found = web_archives.read_pages(web_archives.write_pages(pages, folder, "2024-01-01T00:00:00Z"), folder).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in found) == [
+        (0, 0, "response", None), (0, 9, "response", None), (1, 9, "revisit", 2), (2, 9, "response", None), (2, 9, "response", None)]
+
+
+def test_no_rows(spark, texts):
+    folder = new_folder(spark, "empty")
+    pages = spark.createDataFrame([], "page_id bigint, url string, html string")
+    assert web_archives.read_pages(web_archives.write_pages(pages, folder, "2024-01-01T00:00:00Z"), folder).count() == 0
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], sequence_files.TOKENIZER).read_text()
+    assert sequence_files.read_sequences(sequence_files.write_sequences(texts([]), folder, tokenizer, end_id=2), folder).count() == 0

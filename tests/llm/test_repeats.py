@@ -86,6 +86,16 @@ def test_common_line_with_many_surroundings(texts, passages, monkeypatch, module
     assert {r[0]: tuple(r[1:]) for r in remove(texts(rows)).collect()} == expected(rows)
 
 
+@pytest.mark.parametrize("remove, expected", [(remove_repeated_bytes, expected_bytes), (remove_repeated_phrases, expected_words)])
+def test_documents_without_id_come_last(texts, rows, remove, expected):
+    """They change nothing for others, and lose what others have."""
+    shared, own = rows[3][1] + " " + rows[6][1], "own " * 5
+    found = [(r[0], tuple(r[1:])) for r in remove(texts([*rows, (None, shared), (None, own)])).collect()]
+    assert {k: v for k, v in found if k is not None} == expected(rows)
+    last = expected([*rows, (10_000, shared), (10_001, own)])
+    assert sorted(v for k, v in found if k is None) == sorted([last[10_000], last[10_001]])
+
+
 def test_empty_tables(texts):
     assert remove_repeated_bytes(texts([])).collect() == []
     assert remove_repeated_phrases(texts([])).collect() == []
