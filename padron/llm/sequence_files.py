@@ -31,9 +31,11 @@ TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 64
 TOKENS_PER_FILE = 1 << 25
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 WORDS_PER_CALL = 4096
+BETWEEN = "\0"        # stands between words that are encoded together
 MANIFEST = "part int, number int, name string, n_tokens bigint"
+_encoders: dict[int, "WordEncoder"] = {}      # one for each tokenizer, for the life of a Python process
 
 
 class WordEncoder:
@@ -45,6 +47,20 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.known: dict[bytes, bytes] = {}
+        self.between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word. All words go to the tokenizer as one text, which takes half the time of single
+        ones, and are told apart by the id between them. Words that hold this sign themselves go one by one."""
+        texts = [w.decode() for w in words]
+        together = self.tokenizer.encode_batch_fast([f" {BETWEEN} ".join(texts)], add_special_tokens=False)[0].ids
+        ids = np.array(together, self.dtype)
+        ends = np.flatnonzero(ids == self.between[0]) if len(self.between) == 1 else []
+        if len(ends) != len(words) - 1:
+            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            return [array(self.dtype().dtype.char, ids.ids).tobytes() for ids in found]
+        data, size = ids.tobytes(), ids.itemsize
+        return [data[low:high] for low, high in zip([0, *(size * (ends + 1)).tolist()], [*(size * ends).tolist(), len(data)])]
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each text. The new words of all texts go to the tokenizer together."""
@@ -55,8 +71,7 @@ class WordEncoder:
             new = list(set().union(*split))
         for low in range(0, len(new), WORDS_PER_CALL):
             words = new[low:low + WORDS_PER_CALL]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            self.known.update(zip(words, (array(self.dtype().dtype.char, ids.ids).tobytes() for ids in found)))
+            self.known.update(zip(words, self.encode_words(words)))
         return (b"".join(map(self.known.__getitem__, words)) for words in split)
 
 
@@ -111,13 +126,16 @@ def write_sequences(documents: DataFrame, folder: str, tokenizer: str, end_id: i
     """Encode all documents, write them below `folder` and return the manifest of the files.
 
     Each document's ids are followed by `end_id`; null text has only that. Rows with the same id are
-    kept, next to each other. Tasks take ranges of ids, so a file is bounded by its task and by
+    kept, next to each other, and rows without id come first. Tasks take ranges of ids, so a file is bounded by its task and by
     `TOKENS_PER_FILE`.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, files = WordEncoder(shared.value), None, []
+        name = hash(shared.value)
+        if name not in _encoders:
+            _encoders[name] = WordEncoder(shared.value)
+        encoder, writer, files = _encoders[name], None, []
         end = np.array([end_id], encoder.dtype).tobytes()
         for block in text_blocks(batches, text):
             texts = [block.text(row) for row in range(block.rows.num_rows)]
@@ -163,7 +181,7 @@ def read_sequences(manifest: DataFrame, folder: str) -> DataFrame:
                      pa.array(counts, pa.int64()), pa.array(sums, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = files.repartition(F.col("name"))
+    spread = files.repartition(max(1, manifest.count()))      # a file for each task
     return spread.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 

@@ -24,12 +24,20 @@ def test_sequences_hold_all_documents_in_order(spark, texts, passages, monkeypat
     manifest = sequence_files.write_sequences(texts(rows), folder, path.read_text(), end_id=2, length=16)
     found = {r.doc_id: tuple(r)[1:] for r in sequence_files.read_sequences(manifest, folder).collect()}
     start = 0
-    for doc_id, text in sorted(rows):
+    for doc_id, text in sorted(rows, key=lambda r: (r[0] or 0)):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
         assert found[doc_id] == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
 
 
+@pytest.mark.parametrize("words", [["one", "it's", "É", "x#y", "x"], ["a\0b", "\0", "c"], ["\0"], ["alone"]])
+def test_words_encoded_together(words):
+    path = Path(os.environ["TOKENIZER_DIR"], sequence_files.TOKENIZER)
+    encoder, tokenizer = sequence_files.WordEncoder(path.read_text()), Tokenizer.from_file(str(path))
+    found = [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode_words([w.encode() for w in words])]
+    assert found == [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_archives_hold_all_pages(spark):
     page = "<html><body>" + "shared text " * 40
     rows = [(1, "http://a.example/x y", page), (2, None, page), (3, "http://c.example/é", page + "3"), (4, "u", None), (5, "v", ""), (6, "w", "é")]
