@@ -7,6 +7,7 @@ task does no harm.
 
 from __future__ import annotations
 
+import gc
 import re
 import uuid
 
@@ -27,3 +28,12 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     system, path = fs.FileSystem.from_uri(uri)
     system.create_dir(path, recursive=True)
     return system, path
+
+
+def release_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of jobs that nothing needs any more.
+
+    Spark does so whenever the driver's JVM collects garbage, which can take long while tasks do all the work.
+    It learns about a second later which queries Python no longer uses, so call this after some other work."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

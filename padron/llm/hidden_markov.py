@@ -1,17 +1,20 @@
 """A hidden Markov model over symbol sequences, in NumPy.
 
 Before each symbol the state moves by the transition matrix; then it emits the
-symbol. Sequences are cut into pieces of equal length, and all pieces take each
-step together.
+symbol. All sequences take each step together. Long ones are cut into pieces;
+the states before a piece and what follows it are found first, so that all
+results are those of whole sequences.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-PIECE = 128
+PIECE = 16384
+SYMBOLS_AT_ONCE = 1 << 17
 
 
 @dataclass
@@ -21,68 +24,114 @@ class Model:
     emit: np.ndarray        # (states, symbols)
 
 
-def pieces(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pieces of the sequences, one row each and filled up with -1, and which sequence each is of."""
-    counts = -(-np.diff(bounds) // PIECE)
-    owner = np.repeat(np.arange(len(counts)), counts)
-    starts = bounds[owner] + PIECE * (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts))
-    at = starts[:, None] + np.arange(PIECE)
-    inside = at < bounds[1:][owner][:, None]
-    return np.where(inside, symbols[np.minimum(at, len(symbols) - 1)], -1), owner
-
-
-def expected_counts(model: Model, rows: np.ndarray) -> Model:
-    """One Baum-Welch step: expected starts, moves and emissions of some pieces, not normalised."""
-    states, n = len(model.start), len(rows)
-    emit = np.ascontiguousarray(np.concatenate([model.emit.T, np.ones((1, states))]))      # -1 emits nothing and costs nothing
-    forward = np.empty((PIECE + 1, n, states))
-    scale = np.empty((PIECE, n, 1))
-    forward[0] = model.start
-    for t in range(PIECE):
-        step = (forward[t] @ model.move) * emit[rows[:, t]]
-        scale[t] = step.sum(axis=1, keepdims=True)
-        forward[t + 1] = step / scale[t]
-    moves, backward = np.zeros_like(model.move), np.ones((n, states))
-    share = np.empty((PIECE, n, states))
-    for t in range(PIECE - 1, -1, -1):
-        share[t] = forward[t + 1] * backward
-        ahead = emit[rows[:, t]] * backward / scale[t]
-        real = rows[:, t] >= 0
-        moves += forward[t][real].T @ ahead[real]
-        backward = ahead @ model.move.T
-    flat, weights = rows.T.ravel(), share.reshape(-1, states)
-    real = flat >= 0
-    emitted = np.stack([np.bincount(flat[real], weights[real, k], model.emit.shape[1]) for k in range(states)])
-    return Model((forward[0] * backward).sum(axis=0), moves * model.move, emitted)
+@dataclass
+class Steps:
+    """Pieces of sequences, longest first, and their symbols in the order of the steps."""
 
+    owner: np.ndarray       # sequence of each piece
+    first: np.ndarray       # whether a piece begins its sequence
+    before: np.ndarray      # per piece, the distribution of states before it
+    after: np.ndarray       # per piece, how likely the rest of the sequence is after each state
+    sizes: np.ndarray
+    symbols: np.ndarray
+    offsets: np.ndarray     # step t takes symbols from offsets[t] up to offsets[t + 1], of as many pieces
+    step: np.ndarray        # of each symbol
+
+    def ranges(self) -> list[tuple[int, int]]:
+        return list(zip(self.offsets[:-1].tolist(), self.offsets[1:].tolist()))
+
+    def piece(self) -> np.ndarray:
+        """Piece of each symbol."""
+        return np.arange(len(self.symbols)) - self.offsets[self.step]
 
-def log_likelihoods(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Exact log10 probability of each sequence by the scaled forward recursion.
 
-    A piece turns the distribution of states before it into that after it; this matrix is computed for
-    all pieces at once, then each sequence goes through its pieces in order."""
-    rows, owner = pieces(symbols, bounds)
+def in_steps(symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    active = len(sizes) - np.searchsorted(sizes[::-1], np.arange(sizes[0]), "right")
+    offsets = np.concatenate([[0], np.cumsum(active)])
+    step = np.repeat(np.arange(len(active)), active)
+    return symbols[starts[np.arange(len(step)) - offsets[step]] + step], offsets, step
+
+
+def passages(model: Model, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each piece the matrix that leads from the states before it to those after it, up to a factor."""
+    order = np.argsort(-sizes, kind="stable")
+    flat, offsets, _ = in_steps(symbols, starts[order], sizes[order])
     states = len(model.start)
-    emit = np.ascontiguousarray(np.concatenate([model.emit.T, np.ones((1, states))]))
-    through = np.broadcast_to(np.eye(states), (len(rows), states, states)).copy()
-    logs = np.zeros(len(rows))
-    for t in range(PIECE):
-        real = rows[:, t] >= 0
-        if not real.all():
-            moved = through.copy()
-            moved[real] = (through[real] @ model.move) * emit[rows[real, t]][:, None, :]
-        else:
-            moved = (through @ model.move) * emit[rows[:, t]][:, None, :]
-        size = moved.max(axis=(1, 2))
-        logs += np.log10(size)
-        through = moved / size[:, None, None]
+    through = np.tile(np.eye(states), (len(sizes), 1, 1))
+    for low, high in zip(offsets[:-1], offsets[1:]):
+        moved = (through[:high - low].reshape(-1, states) @ model.move).reshape(-1, states, states)
+        moved *= model.emit.T[flat[low:high], None]
+        through[:high - low] = moved / moved.max(axis=(1, 2), keepdims=True)
+    return through[np.argsort(order)]
+
+
+def batches(model: Model, symbols: np.ndarray, bounds: np.ndarray, use: np.ndarray | None = None) -> Iterator[Steps]:
+    """The sequences between `bounds`, or those to use, in batches of bounded size."""
+    counts = -(-np.diff(bounds) // PIECE) * (1 if use is None else use)
+    owner = np.repeat(np.arange(len(counts)), counts)
+    number = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = bounds[owner] + PIECE * number
+    sizes = np.minimum(PIECE, bounds[1:][owner] - starts)
+    before, after = np.tile(model.start, (len(owner), 1)), np.ones((len(owner), len(model.start)))
+    long = np.flatnonzero(counts[owner] > 1)
+    if len(long):
+        through = dict(zip(long.tolist(), passages(model, symbols, starts[long], sizes[long])))
+        for k in long[number[long] > 0].tolist():
+            states = before[k - 1] @ through[k - 1]
+            before[k] = states / states.sum()
+        for k in long[number[long] > 0][::-1].tolist():
+            weights = through[k] @ after[k]
+            after[k - 1] = weights / weights.max()
+    order = np.argsort(-sizes, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(np.cumsum(sizes[order]) // SYMBOLS_AT_ONCE)) + 1):
+        if len(part):
+            yield Steps(owner[part], number[part] == 0, before[part], after[part], sizes[part],
+                        *in_steps(symbols, starts[part], sizes[part]))
+
+
+def forward(model: Model, emit: np.ndarray, steps: Steps) -> tuple[np.ndarray, np.ndarray]:
+    """States after each symbol, and the probability of the symbol given all before it."""
+    states, scale, now = np.empty_like(emit), np.empty(len(emit)), steps.before
+    for low, high in steps.ranges():
+        now = now[:high - low] @ model.move
+        now *= emit[low:high]
+        scale[low:high] = total = now.sum(axis=1)
+        now /= total[:, None]
+        states[low:high] = now
+    return states, scale
+
+
+def expected_counts(model: Model, symbols: np.ndarray, bounds: np.ndarray, use: np.ndarray | None = None) -> Model:
+    """One Baum-Welch step: expected starts, moves and emissions of the sequences, not normalised."""
+    start, moves, emitted = np.zeros_like(model.start), np.zeros_like(model.move), np.zeros(model.emit.shape)
+    by_symbol = np.ascontiguousarray(model.emit.T)
+    for steps in batches(model, symbols, bounds, use):
+        ahead = by_symbol[steps.symbols]
+        states, scale = forward(model, ahead, steps)
+        ahead /= scale[:, None]
+        last = states[steps.offsets[steps.sizes - 1] + np.arange(len(steps.sizes))]
+        backward = steps.after / (last * steps.after).sum(axis=1, keepdims=True)
+        weights = np.empty_like(states)
+        for low, high in reversed(steps.ranges()):
+            now = backward[:high - low]
+            weights[low:high] = now
+            ahead[low:high] *= now
+            backward[:high - low] = ahead[low:high] @ model.move.T
+        start += (steps.before * backward)[steps.first].sum(axis=0)
+        # The states before the first step stand in front of those after each step.
+        places = np.concatenate([[0], len(steps.sizes) + steps.offsets[:-2]])
+        moves += np.concatenate([steps.before, states])[places[steps.step] + steps.piece()].T @ ahead
+        weights *= states
+        for k, row in enumerate(emitted):
+            row += np.bincount(steps.symbols, weights[:, k], len(row))
+    return Model(start, moves * model.move, emitted)
+
+
+def log_likelihoods(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Exact log10 probability of each sequence by the scaled forward recursion."""
     total = np.zeros(len(bounds) - 1)
-    now = np.tile(model.start, (len(total), 1))
-    number = np.arange(len(owner)) - np.searchsorted(owner, owner)
-    for k in range(int(number.max(initial=-1)) + 1):
-        at = np.flatnonzero(number == k)
-        step = np.einsum("ns,nst->nt", now[owner[at]], through[at])
-        size = step.sum(axis=1)
-        total[owner[at]] += np.log10(size) + logs[at]
-        now[owner[at]] = step / size[:, None]
+    by_symbol = np.ascontiguousarray(model.emit.T)
+    for steps in batches(model, symbols, bounds):
+        _, scale = forward(model, by_symbol[steps.symbols], steps)
+        total += np.bincount(steps.owner[steps.piece()], np.log10(scale), len(total))
     return total

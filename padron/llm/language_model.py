@@ -18,11 +18,13 @@ import pickle
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from padron.llm.hidden_markov import Model, expected_counts, log_likelihoods, pieces
+from padron.llm.files import release_files
+from padron.llm.hidden_markov import Model, expected_counts, log_likelihoods
 from padron.llm.textblocks import TextBlock, find_words, text_blocks, word_hashes
 from padron.session import ensure_checkpoint_dir
 from padron.sources.tables import read_table
@@ -34,7 +36,6 @@ CLASSES = 512
 PASSES = 3
 SEED_WORDS = 64
 GROUP_BYTES = 8 << 20
-PIECES_AT_ONCE = 2048
 RESULT = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
@@ -70,8 +71,10 @@ def group_words(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     parts = [word_codes(block) for block in text_blocks(iter(table.select(["text"]).combine_chunks().to_batches()), "text")]
     hashes, classes = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
     bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[2]) for p in parts]))])
-    words, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-    return hashes, classes, bounds, words, first, place
+    place, words = pd.factorize(hashes)
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(place), prepend=-1))
+    order = np.argsort(words)
+    return hashes, classes, bounds, words[order], first[order], np.argsort(order)[place]
 
 
 def shards_of(words: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -83,20 +86,24 @@ def shards_of(words: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]
 
 
 def pack(ids: np.ndarray, counts: np.ndarray, shares: np.ndarray | None = None) -> bytes:
-    """Some words of a shard, in order, with counts and how these are shared by states (to three digits)."""
+    """Some words of a shard, in order, with counts and how these are shared by states (to three digits).
+    The last state has what the others leave."""
     data = np.diff(ids, prepend=0).astype(np.int32).tobytes() + counts.astype(np.int64).tobytes()
     if shares is not None:
-        data += np.ascontiguousarray(shares.T.astype(np.float16)).view(np.uint8).reshape(-1, 2).T.tobytes()
+        data += np.ascontiguousarray(shares[:, :-1].T.astype(np.float16)).view(np.uint8).reshape(-1, 2).T.tobytes()
     return zstandard.compress(data, 3)
 
 
 def unpack(packed: bytes, states: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What `pack` was given; states: 0 if it had no shares."""
     data = zstandard.decompress(packed)
-    n = len(data) // (12 + 2 * states)
+    sent = max(0, states - 1)
+    n = len(data) // (12 + 2 * sent)
     shares = np.ascontiguousarray(np.frombuffer(data[12 * n:], np.uint8).reshape(2, -1).T).view(np.float16)
-    return np.cumsum(np.frombuffer(data[:4 * n], np.int32), dtype=np.int64), np.frombuffer(data[4 * n:12 * n], np.int64), \
-        shares.reshape(states, n).T.astype(np.float64)
+    shares = shares.reshape(sent, n).T.astype(np.float64)
+    if states:
+        shares = np.column_stack([shares, np.maximum(0, 1 - shares.sum(axis=1))])
+    return np.cumsum(np.frombuffer(data[:4 * n], np.int32), dtype=np.int64), np.frombuffer(data[4 * n:12 * n], np.int64), shares
 
 
 def count_words(rows: DataFrame, shards: int) -> DataFrame:
@@ -233,7 +240,7 @@ class GroupModel:
 
 
 def train(rows: DataFrame, answers: DataFrame, shards: int, states: int, group_model) -> DataFrame:
-    """One Baum-Welch pass over the training documents. Long texts count as pieces that start anew.
+    """One Baum-Welch pass over the training documents, each as a whole.
 
     Takes and returns answers to the groups: of shards from 0 the totals of their words, of -1 - k what
     is expected of state k as a whole: starts, moves into it, ends and words by class."""
@@ -241,16 +248,11 @@ def train(rows: DataFrame, answers: DataFrame, shards: int, states: int, group_m
         _, classes, bounds, words, first, place = group_words(table)
         known = group_model(answers, words, classes[first])
         held_out = table["held_out"].to_numpy()
-        parts, owner = pieces(np.insert(place, bounds[1:], len(words)), bounds + np.arange(len(bounds)))
-        parts = parts[~held_out[owner]]
-        start, move, emit = np.zeros(states), np.zeros((states, states)), np.zeros((states, len(words) + 1))
-        for low in range(0, len(parts), PIECES_AT_ONCE):
-            found = expected_counts(known.model, parts[low:low + PIECES_AT_ONCE])
-            start, move, emit = start + found.start, move + found.move, emit + found.emit
+        found = expected_counts(known.model, np.insert(place, bounds[1:], len(words)), bounds + np.arange(len(bounds)), ~held_out)
         counts = np.bincount(place[np.repeat(~held_out, np.diff(bounds))], minlength=len(words))
-        shares = (emit[:, :-1] / np.maximum(counts, 1)).T
-        by_class = np.stack([np.bincount(classes[first], e, CLASSES) for e in emit[:, :-1]])
-        sums = np.concatenate([start[:, None], move.T, emit[:, -1:], by_class], axis=1)
+        shares = (found.emit[:, :-1] / np.maximum(counts, 1)).T
+        by_class = np.stack([np.bincount(classes[first], e, CLASSES) for e in found.emit[:, :-1]])
+        sums = np.concatenate([found.start[:, None], found.move.T, found.emit[:, -1:], by_class], axis=1)
         sent = [(k, pack(known.ids[w], counts[w], shares[w])) for k, w in shards_of(words, shards)] \
             + [(-1 - k, row.tobytes()) for k, row in enumerate(sums)]
         return pa.table({"shard": pa.array([k for k, _ in sent], pa.int32()), "group": pa.array(
@@ -309,6 +311,7 @@ def score_documents(documents: DataFrame, held_out, key: str = "doc_id", text: s
     alphabet = Alphabet(words)
     seeds = np.searchsorted(alphabet.frequent, words[:SEED_WORDS])
     first = starting_model(rows.where(~F.col("held_out")), alphabet, seeds, states)
+    release_files(spark)        # the texts as dealt out for counting
     shared = spark.sparkContext.broadcast((first, alphabet))
 
     def group_model(answers: pa.Table, words: np.ndarray, classes: np.ndarray) -> GroupModel:

@@ -27,6 +27,31 @@ def test_likelihood_sums_over_all_paths(monkeypatch):
         assert found == pytest.approx(np.log10(total))
 
 
+@pytest.mark.parametrize("piece", [2, 3, 100])
+def test_expected_counts_sum_over_all_paths(monkeypatch, piece):
+    monkeypatch.setattr(hidden_markov, "PIECE", piece)
+    monkeypatch.setattr(hidden_markov, "SYMBOLS_AT_ONCE", 5)
+    rng = np.random.default_rng(3)
+    share = lambda *shape: (lambda m: m / m.sum(axis=-1, keepdims=True))(rng.random(shape))
+    model = hidden_markov.Model(share(2), share(2, 2), share(2, 4))
+    symbols, bounds, use = rng.integers(0, 4, 17), np.array([0, 7, 7, 9, 12, 17]), np.array([True, True, True, False, True])
+    start, move, emit = np.zeros(2), np.zeros((2, 2)), np.zeros((2, 4))
+    for low, high in zip(bounds[:-1][use], bounds[1:][use]):
+        weights = {}
+        for path in itertools.product(range(2), repeat=int(high - low) + 1):
+            steps = zip(path, path[1:], symbols[low:high])
+            weights[path] = model.start[path[0]] * np.prod([model.move[a, b] * model.emit[b, s] for a, b, s in steps])
+        for path, weight in weights.items():
+            weight /= sum(weights.values())
+            start[path[0]] += weight * (high > low)
+            for a, b, symbol in zip(path, path[1:], symbols[low:high]):
+                move[a, b] += weight
+                emit[b, symbol] += weight
+    found = hidden_markov.expected_counts(model, symbols, bounds, use)
+    for ours, expected in ((found.start, start), (found.move, move), (found.emit, emit)):
+        assert ours == pytest.approx(expected)
+
+
 def test_held_out_texts_gain_from_states(texts):
     random.seed(4)
     languages = [[f"{p}{k}" for k in range(200)] for p in ("en", "fr", "de")]      # made-up languages
