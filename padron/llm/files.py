@@ -34,6 +34,7 @@ def release_files(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of jobs that nothing needs any more.
 
     Spark does so whenever the driver's JVM collects garbage, which can take long while tasks do all the work.
-    It learns about a second later which queries Python no longer uses, so call this after some other work."""
+    It learns about a second later which queries Python has let go of, so a second call after some other work
+    frees what the first one could not."""
     gc.collect()
     spark.sparkContext._jvm.System.gc()

@@ -298,6 +298,7 @@ def score_documents(documents: DataFrame, held_out, key: str = "doc_id", text: s
     shards = max(24, groups // 4)
     rows = rows.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int"))
     counted = count_words(rows, shards).checkpoint()
+    release_files(spark)
 
     distinct, total, tops = 0, 0, []
     for row in counted.where("group is null").select("counts").toLocalIterator():
@@ -311,7 +312,7 @@ def score_documents(documents: DataFrame, held_out, key: str = "doc_id", text: s
     alphabet = Alphabet(words)
     seeds = np.searchsorted(alphabet.frequent, words[:SEED_WORDS])
     first = starting_model(rows.where(~F.col("held_out")), alphabet, seeds, states)
-    release_files(spark)        # the texts as dealt out for counting
+    release_files(spark)        # now without the texts as dealt out for counting
     shared = spark.sparkContext.broadcast((first, alphabet))
 
     def group_model(answers: pa.Table, words: np.ndarray, classes: np.ndarray) -> GroupModel:
