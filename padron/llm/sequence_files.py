@@ -12,9 +12,9 @@ Documents follow each other in ascending order of id, within and across files.
 from __future__ import annotations
 
 import os
+import string
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -22,6 +22,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from padron.llm.files import new_folder, open_folder
 from padron.llm.textblocks import text_blocks
@@ -33,48 +35,87 @@ SEQUENCES_PER_BATCH = 64
 TOKENS_PER_FILE = 1 << 25
 CACHED_WORDS = 1_000_000
 WORDS_PER_CALL = 4096
-BETWEEN = "\0"        # stands between words that are encoded together
+MARKS = string.punctuation.encode()
 MANIFEST = "part int, number int, name string, n_tokens bigint"
 _encoders: dict[int, "WordEncoder"] = {}      # one for each tokenizer, for the life of a Python process
 
 
 class WordEncoder:
-    """A tokenizer whose rules never look across white space, with a memory of words."""
+    """A tokenizer whose rules ignore case and never look across white space or from a letter to the marks
+    behind it, with a memory of words."""
 
     def __init__(self, tokenizer: str):
-        from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = Tokenizer(self.tokenizer.model)        # for words of a-z, which the rules leave as they are
+        self.model.pre_tokenizer = WhitespaceSplit()
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.known: dict[bytes, bytes] = {}
-        self.between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
-
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Ids of each word. All words go to the tokenizer as one text, which takes half the time of single
-        ones, and are told apart by the id between them. Words that hold this sign themselves go one by one."""
-        texts = [w.decode() for w in words]
-        together = self.tokenizer.encode_batch_fast([f" {BETWEEN} ".join(texts)], add_special_tokens=False)[0].ids
-        ids = np.array(together, self.dtype)
-        ends = np.flatnonzero(ids == self.between[0]) if len(self.between) == 1 else []
-        if len(ends) != len(words) - 1:
-            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [array(self.dtype().dtype.char, ids.ids).tobytes() for ids in found]
-        data, size = ids.tobytes(), ids.itemsize
-        return [data[low:high] for low, high in zip([0, *(size * (ends + 1)).tolist()], [*(size * ends).tolist(), len(data)])]
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.ends_word[[i for piece, i in self.tokenizer.get_vocab().items() if suffix and piece.endswith(suffix)]] = True
+
+    def encode_words(self, words: list[bytes], tokenizer: Tokenizer) -> list[bytes]:
+        """Ids of words that hold letters only. They go to the tokenizer as one text, which takes a third of the
+        time of single ones, and are told apart by the ids that end a word."""
+        ids = np.array(tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, self.dtype)
+        ends = ids.itemsize * (np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(ends) != len(words):
+            return self.encode_singly(words, self.tokenizer)
+        data, ends = ids.tobytes(), ends.tolist()
+        return [data[low:high] for low, high in zip([0, *ends], ends)]
+
+    def encode_singly(self, words: list[bytes], tokenizer: Tokenizer) -> list[bytes]:
+        found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [np.array(encoding.ids, self.dtype).tobytes() for encoding in found]
+
+    def learn(self, words: set[bytes]) -> None:
+        """Remember the ids of new words. Letters and the marks behind them are encoded apart, since most new
+        words are known ones with a comma or a capital."""
+        plain, letters, others, composed = set(), set(), set(), []
+        for word in words:
+            core = word.rstrip(MARKS)
+            if core.isalpha():              # A-Z and a-z only
+                core = core.lower()
+                plain.add(core)
+            elif core.decode().lower().isalpha():
+                letters.add(core)
+            else:
+                others.add(word)
+                continue
+            if core != word:
+                composed.append((word, core, word[len(core):]))
+        others.update({tail for _, _, tail in composed if tail})
+        known = self.known
+        for encode, tokenizer, group in ((self.encode_words, self.model, plain), (self.encode_words, self.tokenizer, letters),
+                                         (self.encode_singly, self.tokenizer, others)):
+            new = list(group.difference(known))
+            for low in range(0, len(new), WORDS_PER_CALL):
+                some = new[low:low + WORDS_PER_CALL]
+                known.update(zip(some, encode(some, tokenizer)))
+        for word, core, tail in composed:
+            known[word] = known[core] + known[tail] if tail else known[core]
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each text. The new words of all texts go to the tokenizer together."""
         split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self.known))
+        new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = list(set().union(*split))
-        for low in range(0, len(new), WORDS_PER_CALL):
-            words = new[low:low + WORDS_PER_CALL]
-            self.known.update(zip(words, self.encode_words(words)))
+            new = set().union(*split)
+        self.learn(new)
         return (b"".join(map(self.known.__getitem__, words)) for words in split)
 
 
+def process_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this Python process. Tasks get this function by its name, so they share what it remembers;
+    a variable that their own function uses would be copied into each task."""
+    key = hash(tokenizer)
+    if key not in _encoders:
+        _encoders[key] = WordEncoder(tokenizer)
+    return _encoders[key]
+
+
 class SequenceWriter:
     """Writes one file of sequences and its list of documents."""
 
@@ -132,10 +173,7 @@ def write_sequences(documents: DataFrame, folder: str, tokenizer: str, end_id: i
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = hash(shared.value)
-        if name not in _encoders:
-            _encoders[name] = WordEncoder(shared.value)
-        encoder, writer, files = _encoders[name], None, []
+        encoder, writer, files = process_encoder(shared.value), None, []
         end = np.array([end_id], encoder.dtype).tobytes()
         for block in text_blocks(batches, text):
             texts = [block.text(row) for row in range(block.rows.num_rows)]
