@@ -33,7 +33,7 @@ TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 64
 TOKENS_PER_FILE = 1 << 25
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_000_000       # about 300 MB
 WORDS_PER_CALL = 4096
 MARKS = string.punctuation.encode()
 MANIFEST = "part int, number int, name string, n_tokens bigint"
