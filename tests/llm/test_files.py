@@ -30,11 +30,13 @@ def test_sequences_hold_all_documents_in_order(spark, texts, passages, monkeypat
         start += len(ids)
 
 
-@pytest.mark.parametrize("words", [["one", "it's", "É", "x#y", "x"], ["a\0b", "\0", "c"], ["\0"], ["alone"]])
+@pytest.mark.parametrize("words", [["one", "it's", "É", "x#y", "x"], ["a\0b", "\0", "c"], ["\0"], ["alone"],
+                                   ["One", "one,", "ONE...", "été", "Été!", "...", "x2%", "'s", "one's"],
+                                   ["J\u030c", "j\u030c", "\u0130_", "\u0130", "\ufb01n.", "\u00bd)"]])
 def test_words_encoded_together(words):
     path = Path(os.environ["TOKENIZER_DIR"], sequence_files.TOKENIZER)
     encoder, tokenizer = sequence_files.WordEncoder(path.read_text()), Tokenizer.from_file(str(path))
-    found = [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode_words([w.encode() for w in words])]
+    found = [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode([w.encode() for w in words])]
     assert found == [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
 
 
