@@ -54,6 +54,13 @@ def within_edits(a: Column, b: Column, edits: Column) -> Column:
     return (F.bit_count(a.bitwiseAND(F.bitwise_not(b))) <= edits) & (F.bit_count(b.bitwiseAND(F.bitwise_not(a))) <= edits)
 
 
+def within_indels(a: Column, b: Column, m: Column, n: Column, edits: Column) -> Column:
+    """As within_edits, for keys of m and n characters and edits that only insert or delete. Of D edits,
+    (D + m - n) / 2 delete and may clear a bit, and (D + n - m) / 2 insert and may set one."""
+    return (2 * F.bit_count(a.bitwiseAND(F.bitwise_not(b))) <= edits + m - n) \
+        & (2 * F.bit_count(b.bitwiseAND(F.bitwise_not(a))) <= edits + n - m)
+
+
 def round_half_up(x, places: int = 3) -> Column:
     """Round a double half-up on its decimal spelling (2.6745 -> 2.675)."""
     return F.round(_col(x), places)

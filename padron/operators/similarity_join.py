@@ -20,6 +20,11 @@ and Feng, PVLDB 2011):
   down and one up, so a comparison of bits rejects most pairs before
   Spark's native levenshtein verifies the rest.
 
+Indel similarity 2 c / (m + n), with c the longest common subsequence, is joined
+the same way: t needs at most (1 - t) (m + n) insertions and deletions, which is no
+more than 2 (1 - t) n edits, so the segments are those of the Levenshtein threshold
+2 t - 1. Letter counts and Spark's levenshtein then leave few pairs to align.
+
 Distinct keys are matched, and ids are joined back afterwards, so repeated
 names cost nothing extra. Keys are grouped by length and segment number as
 well as text, so a common word only pairs keys of the same length.
@@ -31,9 +36,11 @@ import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from padron.functions.similarity import letter_signature, name_similarity, within_edits
+from padron.functions.similarity import letter_signature, name_similarity, within_edits, within_indels
 
 _EPS = 1e-9
+#: Indel similarity is rounded half-up to 3 places before it is compared.
+_ROUNDING = 0.0005
 
 
 def _tau(n: Column, threshold: float) -> Column:
@@ -92,18 +99,30 @@ def _probes(keys: DataFrame, threshold: float) -> DataFrame:
     return keys.select("key", "signature", F.explode(probes).alias("p")).select("key", "signature", "p.n", "p.i", "p.text")
 
 
-def _candidates(probe_keys: DataFrame, index_keys: DataFrame, threshold: float) -> DataFrame:
+def _candidates(probe_keys: DataFrame, index_keys: DataFrame, threshold: float, metric: str = "levenshtein") -> DataFrame:
     """(skey, rkey): probe key s and indexed key r with len(s) <= len(r) whose letters don't differ too much."""
+    if metric == "indel":
+        share = 1.0 - (threshold - _ROUNDING)
+        threshold = 1.0 - 2.0 * share
     probes = _probes(probe_keys, threshold).withColumnsRenamed({"key": "skey", "signature": "ssign"})
     index = _index(index_keys, threshold).withColumnsRenamed({"key": "rkey", "signature": "rsign"})
-    near = within_edits(F.col("ssign"), F.col("rsign"), _tau(F.col("n"), threshold))
+    if metric == "indel":
+        total = F.length("skey") + F.col("n")
+        edits = F.floor(total * F.lit(share) + F.lit(_EPS)).cast("int")
+        near = within_indels(F.col("ssign"), F.col("rsign"), F.length("skey"), F.col("n"), edits) \
+            & (F.levenshtein("skey", "rkey") <= edits)
+    else:
+        near = within_edits(F.col("ssign"), F.col("rsign"), _tau(F.col("n"), threshold))
     return probes.join(index, ["n", "i", "text"]).where(near).select("skey", "rkey")
 
 
-def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that reach the threshold. Scoring runs in the stage of the join, before repeated
-    candidates are removed, so only the few pairs that pass are ever shuffled."""
-    scored = pairs.select("lkey", "rkey", name_similarity(F.col("lkey"), F.col("rkey")).alias("score"))
+def _verified(pairs: DataFrame, threshold: float, metric: str = "levenshtein") -> DataFrame:
+    """Pairs that reach the threshold. Levenshtein scores are computed in the stage of the join, before repeated
+    candidates are removed, so only the few pairs that pass are ever shuffled. Aligning two keys for the
+    indel score costs more than a shuffle of the pair, so there repeated candidates go first."""
+    if metric == "indel":
+        pairs = pairs.distinct()
+    scored = pairs.select("lkey", "rkey", name_similarity(F.col("lkey"), F.col("rkey"), metric).alias("score"))
     return scored.where(F.col("score") >= F.lit(threshold))
 
 
@@ -112,17 +131,20 @@ def _signed(keys: DataFrame) -> DataFrame:
     return keys.where(F.length("key") > 0).distinct().withColumn("signature", letter_signature("key"))
 
 
-def _check(threshold: float) -> None:
-    if not (0.0 < threshold <= 1.0):
-        raise ValueError("similarity_join needs a threshold in (0, 1]")
+def _check(threshold: float, metric: str = "levenshtein") -> None:
+    least = 0.5 + _ROUNDING if metric == "indel" else 0.0
+    if not (least < threshold <= 1.0):
+        raise ValueError(f"similarity_join needs a threshold in ({least}, 1] for {metric} similarity")
 
 
-def key_pairs(left_keys: DataFrame, right_keys: DataFrame, threshold: float) -> DataFrame:
+def key_pairs(left_keys: DataFrame, right_keys: DataFrame, threshold: float, metric: str = "levenshtein") -> DataFrame:
     """(lkey, rkey, score) for distinct non-empty keys of two sides."""
-    _check(threshold)
+    _check(threshold, metric)
     lk, rk = _signed(left_keys), _signed(right_keys)
-    forward = _candidates(lk, rk, threshold).select(F.col("skey").alias("lkey"), F.col("rkey"))
-    backward = _candidates(rk, lk, threshold).select(F.col("rkey").alias("lkey"), F.col("skey").alias("rkey"))
+    forward = _candidates(lk, rk, threshold, metric).select(F.col("skey").alias("lkey"), F.col("rkey"))
+    backward = _candidates(rk, lk, threshold, metric).select(F.col("rkey").alias("lkey"), F.col("skey").alias("rkey"))
+    if metric == "indel":
+        return _verified(forward.unionByName(backward), threshold, metric)
     return _verified(forward, threshold).unionByName(_verified(backward, threshold)).distinct()
 
 
@@ -138,11 +160,11 @@ def similar_key_pairs(keys: DataFrame, threshold: float, key_col: str = "key") -
 
 def similarity_join(left: DataFrame, right: DataFrame, threshold: float,
                     left_id: str = "lid", left_key: str = "lkey",
-                    right_id: str = "rid", right_key: str = "rkey") -> DataFrame:
+                    right_id: str = "rid", right_key: str = "rkey", metric: str = "levenshtein") -> DataFrame:
     """All (left_id, right_id, lkey, rkey, score) whose non-empty keys have
-    similarity >= threshold. Empty or null keys never match."""
+    similarity >= threshold in the metric, `levenshtein` or `indel`. Empty or null keys never match."""
     pairs = key_pairs(left.select(F.col(left_key).alias("key")), right.select(F.col(right_key).alias("key")),
-                      threshold)
+                      threshold, metric)
     out = (pairs
            .join(left.select(F.col(left_id).alias("_lid"), F.col(left_key).alias("lkey")), "lkey")
            .join(right.select(F.col(right_id).alias("_rid"), F.col(right_key).alias("rkey")), "rkey"))

@@ -70,7 +70,7 @@ def keyword_candidates(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------- feed match
 
 def feed_matches(companies: DataFrame, domains: DataFrame, threshold: float = FEED_THRESHOLD,
-                 group: list[str] | None = None) -> DataFrame:
+                 group: list[str] | None = None, metric: str = "levenshtein") -> DataFrame:
     """(rut, nombre_fantasia, score_completitud, *group, domain, score) per
     matched unserved company (and domain group): exact key = base first,
     then keyword candidates of names whose key has 7+ non-space characters
@@ -87,7 +87,7 @@ def feed_matches(companies: DataFrame, domains: DataFrame, threshold: float = FE
     open_names = long_names.select("rut", "key", "nombre_fantasia")
     bases = domains.select("base").distinct().withColumn("bkey", name_key("base"))
     near = similarity_join(open_names.select("rut", "key"), bases, threshold, left_id="rut", left_key="key",
-                           right_id="base", right_key="bkey").select("rut", "base", "score")
+                           right_id="base", right_key="bkey", metric=metric).select("rut", "base", "score")
     near = near.join(open_names, "rut").where(
         F.exists(name_keywords(F.col("nombre_fantasia")), lambda word: F.contains(F.col("base"), word)))
     scored = near.join(domains, "base").select(*keys, "domain", "score").join(exact.select(*keys), keys, "left_anti")
@@ -140,7 +140,8 @@ def whois_records(responses: DataFrame) -> DataFrame:
                          F.when(ok, doc["creation_date"]).alias("creation_date"))
 
 
-def whois_matches(records: DataFrame, companies: DataFrame, threshold: float = WHOIS_THRESHOLD) -> DataFrame:
+def whois_matches(records: DataFrame, companies: DataFrame, threshold: float = WHOIS_THRESHOLD,
+                  metric: str = "levenshtein") -> DataFrame:
     """(dominio, rut, matched_name, score) per successful domain."""
     trade = F.col("nombre_fantasia")
     comp = unserved(companies).select("rut", F.when(trade.isNotNull(), trade).otherwise(F.col("razon_social"))
@@ -155,7 +156,7 @@ def whois_matches(records: DataFrame, companies: DataFrame, threshold: float = W
     rest = regs.join(exact.select("dominio"), "dominio", "left_anti") \
         .where(F.length(F.replace(F.col("rkey"), F.lit(" "), F.lit(""))) >= SHORT_KEY)
     pairs = similarity_join(rest.select("dominio", "rkey"), comp.select("rut", "skey"), threshold,
-                            left_id="dominio", left_key="rkey", right_id="rut", right_key="skey")
+                            left_id="dominio", left_key="rkey", right_id="rut", right_key="skey", metric=metric)
     fuzzy = best_per_group(pairs.select("dominio", "rut", "score"), ["dominio"], [-F.col("score"), F.col("rut")],
                            ["rut", "score"])
     found = exact.unionByName(fuzzy)
