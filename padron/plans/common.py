@@ -22,6 +22,12 @@ class Tables:
         self.spark, self.folder = spark, folder
         self.__dict__.update(replaced)
 
+    def replace(self, **replaced: DataFrame) -> Tables:
+        """The same tables but for some."""
+        other = Tables(self.spark, self.folder)
+        other.__dict__.update(self.__dict__ | replaced)
+        return other
+
     def stored(self, name: str) -> DataFrame | None:
         """A table that an earlier load may have written, or None."""
         try:
