@@ -3,8 +3,6 @@ indel (twice the longest common subsequence / sum of the lengths)."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, functions as F
 
 from padron.functions.text import _col
@@ -38,15 +36,16 @@ def name_similarity(a, b, metric: str = "levenshtein") -> Column:
 
 
 def letter_signature(c) -> Column:
-    """Which letters a key has once and which twice or more, and which digits, as the bits of a number.
+    """Which characters a key has once and which twice or more, as the bits of a number. Characters whose codes
+    are equal modulo 31 share a bit; small Latin letters don't share with each other.
 
     An edit changes the count of at most one character down and of one up, so it clears at most one
     bit and sets at most one."""
-    c = _col(c)
-    letters, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
-    times = lambda x: F.length(c) - F.length(F.replace(c, F.lit(x), F.lit("")))
-    bits = [times(x) >= k for k in (1, 2) for x in letters] + [c.contains(x) for x in digits]
-    return reduce(lambda x, y: x + y, (F.when(bit, F.lit(1 << k)).otherwise(F.lit(0)).cast("bigint") for k, bit in enumerate(bits)))
+    def add(bits: Column, letter: Column) -> Column:
+        once = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.ascii(letter), F.lit(31)))
+        again = F.shiftleft(once, 31)
+        return bits.bitwiseOR(F.when(bits.bitwiseAND(once) != 0, again).otherwise(once))
+    return F.aggregate(F.split(_col(c), ""), F.lit(0).cast("bigint"), add)
 
 
 def within_edits(a: Column, b: Column, edits: Column) -> Column:
