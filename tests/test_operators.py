@@ -7,7 +7,7 @@ import pytest
 
 from padron.functions.similarity import name_similarity
 from padron.operators import connected_components, keyword_containment, similarity_join
-from padron.operators.similarity_join import self_similarity_join
+from padron.operators.similarity_join import key_pairs, self_similarity_join, similar_key_pairs
 
 
 def levenshtein(a, b):
@@ -112,3 +112,12 @@ def test_indel_similarity_equals_plain_python(spark):
 
     rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", name_similarity("a", "b", "indel").alias("score")).collect()
     assert [r.score for r in rows] == [plain(r.a, r.b) for r in rows] and rows[0].score == 0.9
+
+
+def test_grams_and_segments_are_never_broadcast(spark, capsys):
+    keys = spark.createDataFrame([("comercial norte",), ("comercial sur",)], "key string")
+    for pairs in (key_pairs(keys, keys, 0.8), similar_key_pairs(keys, 0.8),
+                  keyword_containment(keys.toDF("keyword"), keys.toDF("text"))):
+        pairs.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
