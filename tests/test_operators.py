@@ -4,10 +4,14 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from padron.functions.similarity import name_similarity
 from padron.operators import connected_components, keyword_containment, similarity_join
+from padron.operators.ranking import best_per_group
 from padron.operators.similarity_join import key_pairs, self_similarity_join, similar_key_pairs
+from padron.session import materialized
+from padron.sources.tables import read_table
 
 
 def levenshtein(a, b):
@@ -121,3 +125,14 @@ def test_grams_and_segments_are_never_broadcast(spark, capsys):
         pairs.explain()
         plan = capsys.readouterr().out
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_tables_and_stored_rows_are_never_broadcast(spark, tmp_path, capsys):
+    ids = spark.range(3).toDF("rut")
+    ids.write.parquet(f"{tmp_path}/companies.parquet")
+    table = read_table(spark, str(tmp_path), "companies")
+    best = best_per_group(ids.withColumn("score", F.lit(1)), ["rut"], [F.col("score")])
+    for rows in (table, table.groupBy("rut").count(), materialized(ids), best):
+        ids.join(rows, "rut", "left").explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
