@@ -31,7 +31,7 @@ def test_indel_join_refuses_thresholds_without_a_bound_on_edits(spark):
         similarity_join(keys, keys.toDF("rid", "rkey"), 0.5, metric="indel")
 
 
-def test_changed_matches(spark):
+def test_changed_matches(spark, capsys):
     companies = directory(spark, [
         {"rut": "1-9", "nombre_fantasia": "Panaderia", "razon_social": "Uno"},
         {"rut": "2-7", "nombre_fantasia": "Ferreteria Norte", "razon_social": "Dos"},
@@ -52,7 +52,10 @@ def test_changed_matches(spark):
     ])
     t = Tables(spark, "", companies=companies, domain_feed=feed(spark, ["panaderiacl", "constructora.cl", "zapateria.cl"]),
                responses=whois, ip_filings=filings)
-    assert {tuple(r) for r in metric_changes(t).collect()} == {
+    changes = metric_changes(t)
+    changes.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {tuple(r) for r in changes.collect()} == {
         ("NIC_CHILE", "1-9", None, "panaderiacl"),
         ("NIC_WHOIS", "pan.cl", None, "1-9"),
         ("INAPI", "Panaderiaxyzw", None, "1-9"),
