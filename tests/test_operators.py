@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from padron.functions.similarity import name_similarity
+from padron.functions.similarity import letter_signature, name_similarity, within_edits
 from padron.operators import connected_components, keyword_containment, similarity_join
 from padron.operators.ranking import best_per_group
 from padron.operators.similarity_join import key_pairs, self_similarity_join, similar_key_pairs
@@ -136,3 +136,10 @@ def test_tables_and_stored_rows_are_never_broadcast(spark, tmp_path, capsys):
         ids.join(rows, "rut", "left").explain()
         plan = capsys.readouterr().out
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_signatures_tell_how_often_a_letter_repeats(spark):
+    pair = spark.createDataFrame([("aaaabb", "aabbbb")], "a string, b string")
+    near = [within_edits(F.col("sa"), F.col("sb"), F.lit(edits)) for edits in (1, 2)]
+    signed = pair.select(letter_signature("a").alias("sa"), letter_signature("b").alias("sb"))
+    assert tuple(signed.select(*near).first()) == (False, True)
