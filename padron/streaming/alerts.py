@@ -48,14 +48,14 @@ def failing_days(outcomes: DataFrame, threshold: float) -> DataFrame:
 
 
 def run_source_alert_stream(spark: SparkSession, source: str, state: str, checkpoint: str, responses_schema: str,
-                            run: int = 3, threshold: float = 0.2) -> DataFrame:
+                            run: int = 3, threshold: float = 0.2, files_per_batch: int = 1) -> DataFrame:
     """Alerts of kind 'silent' (`run` failures in a row) and 'errors' (days above `threshold`).
 
     Each batch stores the outcomes of its responses under its own number, so a batch that is repeated after
     a stop counts once, and a late response still counts for its own day and run.
     """
     outcomes = VersionedTable(spark, f"{state}/outcomes", "request_id long, service string, fetched_at timestamp_ntz, failed boolean")
-    run_available(file_stream(spark, source, responses_schema),
+    run_available(file_stream(spark, source, responses_schema, files_per_batch),
                   lambda batch, batch_id: outcomes.write(response_outcomes(batch), batch_id), checkpoint)
     found = outcomes.read_all()
     if found is None:

@@ -3,6 +3,8 @@ stream (one Parquet file per arriving unit: an archive, a response chunk, a
 feed file), the stored tables it starts from, a state folder and a
 checkpoint folder, processes everything available, and returns the final
 table. Re-running with the same checkpoint continues where it stopped.
+Units that land as several files each, so that many tasks share them, are
+still taken one by one if `files_per_batch` says how many these are.
 """
 
 from __future__ import annotations
@@ -40,7 +42,8 @@ _VERSION = [("_y", "int"), ("_s", "int"), ("_m", "string")]
 
 
 def run_order_archive_stream(spark: SparkSession, source: str, stored_orders: DataFrame, state: str,
-                             checkpoint: str, lines_schema: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+                             checkpoint: str, lines_schema: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                             files_per_batch: int = 1) -> DataFrame:
     """Upsert each arriving archive into the stored orders. Every order
     keeps the version of the latest archive (year, semester, member) it
     came from, so the final table does not depend on arrival order."""
@@ -68,7 +71,7 @@ def run_order_archive_stream(spark: SparkSession, source: str, stored_orders: Da
             F.lit(as_of).cast("timestamp_ntz").alias("last_sync_at"), F.lit("SUCCESS").alias("status"))
         ledger.write(rows, batch_id)
 
-    run_available(file_stream(spark, source, lines_schema), apply, checkpoint)
+    run_available(file_stream(spark, source, lines_schema, files_per_batch), apply, checkpoint)
     final = orders.read()
     return conform(base if final is None else final, ORDER_SCHEMA)
 
@@ -99,7 +102,7 @@ def _merge_summaries(prev: DataFrame | None, new: DataFrame, last_cols: list[str
 
 
 def run_history_stream(spark: SparkSession, source: str, stored_orders: DataFrame, state: str, checkpoint: str,
-                       responses_schema: str) -> dict[str, DataFrame]:
+                       responses_schema: str, files_per_batch: int = 1) -> dict[str, DataFrame]:
     """Apply arriving order and tender listings and history attempts.
     Returns {'orders', 'tenders', 'stamps'}. A code's name and status come
     from the item with the greatest request id, its supplier from the
@@ -143,7 +146,7 @@ def run_history_stream(spark: SparkSession, source: str, stored_orders: DataFram
         allst = att if prev is None else prev.unionByName(att)
         stamps.write(allst.groupBy("rut").agg(F.max("historial_last_sync").alias("historial_last_sync")), batch_id)
 
-    run_available(file_stream(spark, source, responses_schema), apply, checkpoint)
+    run_available(file_stream(spark, source, responses_schema, files_per_batch), apply, checkpoint)
     summary = osum.read()
     stored = conform(stored_orders, ORDER_SCHEMA).withColumn("_stored", F.lit(True))
     if summary is None:
@@ -171,7 +174,7 @@ def run_history_stream(spark: SparkSession, source: str, stored_orders: DataFram
 # -------------------------------------------------------- contact enrichment
 
 def run_contact_stream(spark: SparkSession, source: str, companies: DataFrame, state: str, checkpoint: str,
-                       responses_schema: str) -> DataFrame:
+                       responses_schema: str, files_per_batch: int = 1) -> DataFrame:
     """Fill blank contacts as pairs of an order listing and the order's detail
     complete; each field takes the first value in completion order, never
     overwriting.
@@ -180,7 +183,7 @@ def run_contact_stream(spark: SparkSession, source: str, companies: DataFrame, s
     side by order code and gives every pair once. A batch reads and writes only
     those parts of the directory that hold its suppliers."""
     nz = lambda c: F.when(c != "", c)
-    arriving = lambda: file_stream(spark, source, responses_schema)
+    arriving = lambda: file_stream(spark, source, responses_schema, files_per_batch)
     listings = parsed_responses(arriving(), "oc_listing", ORDER_LISTING_JSON) \
         .where(F.coalesce(F.col("doc.Cantidad"), F.lit(0)) != 0) \
         .select(rut_lookup("request_key").alias("rut"), F.try_element_at("doc.Listado", F.lit(1))["Codigo"].alias("code"),
@@ -269,7 +272,7 @@ def run_domain_feed_stream(spark: SparkSession, source: str, companies: DataFram
 # ------------------------------------------------------------- search audit
 
 def run_search_audit_stream(spark: SparkSession, source: str, companies: DataFrame, state: str, checkpoint: str,
-                            responses_schema: str) -> DataFrame:
+                            responses_schema: str, files_per_batch: int = 1) -> DataFrame:
     """Append one audit row per arriving search response of a company."""
     audit = VersionedTable(spark, f"{state}/audit",
                            "id long, rut string, query string, hits array<struct<href:string,title:string>>, "
@@ -279,14 +282,15 @@ def run_search_audit_stream(spark: SparkSession, source: str, companies: DataFra
     def apply(batch: DataFrame, batch_id: int) -> None:
         audit.write(search_audit_rows(companies, batch), batch_id)
 
-    run_available(file_stream(spark, source, responses_schema), apply, checkpoint)
+    run_available(file_stream(spark, source, responses_schema, files_per_batch), apply, checkpoint)
     return audit.read_all()
 
 
 # -------------------------------------------------------- daily order counts
 
 def run_daily_order_count_stream(spark: SparkSession, source: str, state: str, checkpoint: str,
-                                 lines_schema: str, watermark_days: int = ORDER_WATERMARK_DAYS) -> DataFrame:
+                                 lines_schema: str, watermark_days: int = ORDER_WATERMARK_DAYS,
+                                 files_per_batch: int = 1) -> DataFrame:
     """Distinct orders per creation day. Each batch's watermark is the
     latest creation time of all earlier batches minus the delay; lines
     older than it are dropped as late. The running maximum is the only
@@ -308,7 +312,7 @@ def run_daily_order_count_stream(spark: SparkSession, source: str, state: str, c
         latest = max([v for v in (prev_max, batch_max) if v is not None], default=None)
         clock.write(spark.createDataFrame([(latest,)], "max_event timestamp_ntz"), batch_id)
 
-    run_available(file_stream(spark, source, lines_schema), apply, checkpoint)
+    run_available(file_stream(spark, source, lines_schema, files_per_batch), apply, checkpoint)
     rows = kept.read_all()
     if rows is None:
         return spark.createDataFrame([], "day date, orders long")
