@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from padron.functions.similarity import letter_signature, name_similarity, within_edits
-from padron.operators import connected_components, keyword_containment, similarity_join
+from padron.operators import connected_components, containing_texts, keyword_containment, similarity_join
 from padron.operators.ranking import best_per_group
 from padron.operators.similarity_join import key_pairs, self_similarity_join, similar_key_pairs
+from padron.plans.domains import domains_for_names_frame
 from padron.session import materialized
 from padron.sources.tables import read_table
 
@@ -143,3 +144,19 @@ def test_signatures_tell_how_often_a_letter_repeats(spark):
     near = [within_edits(F.col("sa"), F.col("sb"), F.lit(edits)) for edits in (1, 2)]
     signed = pair.select(letter_signature("a").alias("sa"), letter_signature("b").alias("sb"))
     assert tuple(signed.select(*near).first()) == (False, True)
+
+
+def test_containing_texts_keeps_pairs_that_pass_the_condition(spark):
+    words = ["a", "ab", "abc", "bcde", "abcdef", "bcdefgh", "fgh", "xyz", ""]
+    texts = ["", "a", "ab", "xabc", "abcdefgh", "abcdefghabcdefgh", "zzz", "fgh-xyz", None]
+    got = containing_texts(spark.createDataFrame([(w,) for w in words], "keyword string"),
+                           spark.createDataFrame([(t,) for t in texts], "text string"), F.length("text") <= 8)
+    assert sorted(map(tuple, got.collect())) == sorted(
+        (w, t) for w in words for t in texts if w and t is not None and w in t and len(t) <= 8)
+
+
+def test_dissimilar_candidates_are_not_shuffled(spark):
+    names = spark.createDataFrame([("Panadería Lircay",), ("Panadería Sur",)], "name string")
+    feed = spark.createDataFrame([("panaderialircay.cl",), ("panadería-de-otro-lugar.cl",)], "nombre_dominio string")
+    plan = domains_for_names_frame(names, feed)._jdf.queryExecution().optimizedPlan().toString()
+    assert any("Join Inner" in line and "levenshtein" in line for line in plan.splitlines())
